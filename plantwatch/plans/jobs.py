@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantwatch import functions as fn
 from plantwatch.operators import alerts as alert_ops
-from plantwatch.operators import detect
-from plantwatch.operators import ingest
-from plantwatch.schemas import PROCESSED_TOPIC
+from plantwatch.operators import analysis, clean, correlation, detect, distribution, features, ingest, points
+from plantwatch.schemas import POINT_TAGS, PROCESSED_TOPIC
 from plantwatch.sources import tables
+from plantwatch.sources.csv_export import ExportReport, export_csv
 from plantwatch.sources.topics import read_topic as scan_topic
 from plantwatch.sources.topics import keyed_json
 
@@ -174,3 +175,292 @@ def write_keyed_json(spark: SparkSession, folder: str, processed_at=None) -> Dat
         "sensor_key",
         keyed_json(fields).alias("json"),
     )
+
+
+# ---------------------------------------------------------------- analysis
+
+
+def filter_anomalies(spark: SparkSession, folder: str, flag: str = "is_anomaly") -> DataFrame:
+    """Readings whose anomaly flag is true."""
+    return analysis.filter_anomalies(readings(spark, folder), flag)
+
+
+def dataset_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row overview of all readings."""
+    return analysis.dataset_overview(readings(spark, folder))
+
+
+def value_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Value statistics and exact quartiles per sensor type."""
+    return analysis.value_stats(readings(spark, folder))
+
+
+def anomaly_rate(spark: SparkSession, folder: str, flag: str = "is_anomaly") -> DataFrame:
+    """Labelled anomalies and their share of all readings."""
+    return analysis.anomaly_rate(readings(spark, folder), flag)
+
+
+def anomalies_by_type(spark: SparkSession, folder: str, flag: str = "is_anomaly") -> DataFrame:
+    """Anomalies per sensor type with their share of all anomalies."""
+    return analysis.anomalies_by_type(readings(spark, folder), flag)
+
+
+def anomalies_by_location(spark: SparkSession, folder: str, flag: str = "is_anomaly") -> DataFrame:
+    """Anomalies per location."""
+    return analysis.anomalies_by_location(readings(spark, folder), flag)
+
+
+def anomalies_by_hour(spark: SparkSession, folder: str, flag: str = "is_anomaly") -> DataFrame:
+    """Anomalies per UTC hour of day."""
+    return analysis.anomalies_by_hour(readings(spark, folder), flag)
+
+
+def anomaly_value_stats(spark: SparkSession, folder: str, flag: str = "is_anomaly") -> DataFrame:
+    """Count, mean, max and min of anomalous values per type."""
+    return analysis.anomaly_value_stats(readings(spark, folder), flag)
+
+
+def hourly_averages(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean value per UTC hour and sensor type."""
+    return analysis.hourly_averages(readings(spark, folder))
+
+
+def hourly_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean, max and count per sensor type and UTC hour."""
+    return analysis.hourly_stats(readings(spark, folder))
+
+
+def peak_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Hour of the highest mean per sensor type."""
+    return analysis.peak_hour(hourly_stats(spark, folder))
+
+
+def busiest_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Hour with the most non-null values per sensor type."""
+    return analysis.busiest_hour(hourly_stats(spark, folder))
+
+
+def format_report_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Display forms of the hourly report."""
+    return analysis.format_report_values(hourly_stats(spark, folder))
+
+
+def time_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """UTC hour and minute of every reading."""
+    return analysis.time_parts(readings(spark, folder)).select("partition", "offset", "time", "hour", "minute")
+
+
+def round_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Every reading's time rounded to the nearest second and minute."""
+    r = readings(spark, folder)
+    return r.select(
+        "partition", "offset", "time",
+        fn.round_time("time", fn.MICROS_PER_SECOND).alias("time_second"),
+        fn.round_time("time", fn.MICROS_PER_MINUTE).alias("time_minute"),
+    )
+
+
+def quick_stats(spark: SparkSession, folder: str, flag: str = "is_anomaly") -> DataFrame:
+    """Readings, time range and anomalies per type and overall."""
+    return analysis.quick_stats(readings(spark, folder), flag)
+
+
+def sensor_activity(spark: SparkSession, folder: str, flag: str = "is_anomaly") -> DataFrame:
+    """Activity profile per sensor."""
+    return analysis.sensor_activity(readings(spark, folder), flag)
+
+
+def series_with_anomalies(spark: SparkSession, folder: str, flag: str = "is_anomaly") -> DataFrame:
+    """Each type's readings in time order with anomalies marked."""
+    return analysis.series_with_anomalies(readings(spark, folder), flag)
+
+
+def value_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quartiles per sensor type."""
+    return analysis.value_quantiles_approx(readings(spark, folder))
+
+
+def distinct_sensors_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct sensors per day and type."""
+    return analysis.distinct_sensors_approx(readings(spark, folder))
+
+
+def histogram(spark: SparkSession, folder: str, bins: int = 30) -> DataFrame:
+    """Equal-width histogram per sensor type."""
+    return distribution.histogram(readings(spark, folder), bins)
+
+
+def box_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Box-plot numbers per sensor type."""
+    return distribution.box_stats(readings(spark, folder))
+
+
+def box_stats_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Box-plot numbers from approximate quartiles."""
+    return distribution.box_stats_approx(readings(spark, folder))
+
+
+def box_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings outside their type's whiskers."""
+    return distribution.box_outliers(readings(spark, folder)).select(
+        "partition", "offset", "sensor_id", "sensor_type", "time", "value"
+    )
+
+
+def resample_by_type(spark: SparkSession, folder: str, width_us: int = fn.MICROS_PER_MINUTE) -> DataFrame:
+    """Mean value per sensor type per nearest bucket."""
+    return correlation.resample_by_type(readings(spark, folder), width_us)
+
+
+def drop_sparse_series(spark: SparkSession, folder: str, width_us: int = fn.MICROS_PER_MINUTE) -> DataFrame:
+    """Bucket means of the types present in at least half of the buckets."""
+    return correlation.drop_sparse_series(resample_by_type(spark, folder, width_us))
+
+
+def correlation_matrix(spark: SparkSession, folder: str, width_us: int = fn.MICROS_PER_MINUTE) -> DataFrame:
+    """Pairwise correlation of kept types over aligned buckets."""
+    return correlation.correlation_matrix(drop_sparse_series(spark, folder, width_us))
+
+
+def paired_series(spark: SparkSession, folder: str, width_us: int = fn.MICROS_PER_MINUTE) -> DataFrame:
+    """Aligned means of the first two kept types."""
+    return correlation.paired_series(drop_sparse_series(spark, folder, width_us))
+
+
+# ---------------------------------------------------------------- cleaning
+
+
+def dedup_exact(spark: SparkSession, folder: str) -> DataFrame:
+    """First arrival per sensor and exact event time."""
+    return clean.dedup_exact(readings(spark, folder))
+
+
+def dedup_rounded(spark: SparkSession, folder: str, width_us: int = fn.MICROS_PER_SECOND) -> DataFrame:
+    """Earliest reading per sensor and nearest-second bucket."""
+    return clean.dedup_rounded(readings(spark, folder), width_us)
+
+
+def union_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The accumulated history of all readings, duplicates kept."""
+    return readings(spark, folder)
+
+
+def clean_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned readings in export form, time-sorted."""
+    return clean.clean_export_rows(readings(spark, folder))
+
+
+def run_clean_export(spark: SparkSession, folder: str, out_path: str) -> ExportReport:
+    """Write the cleaned readings as CSV with a header and report the export."""
+    return export_csv(clean_export(spark, folder), out_path)
+
+
+# ---------------------------------------------------------------- rolling features
+
+
+def rolling_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The full rolling feature record per reading."""
+    return features.rolling_features(readings(spark, folder))
+
+
+def trailing_window(spark: SparkSession, folder: str) -> DataFrame:
+    """The last ten readings up to each reading."""
+    return features.trailing_window(readings(spark, folder))
+
+
+def rolling_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, min, max and range of each trailing window."""
+    return rolling_features(spark, folder).select("partition", "offset", "sensor_id", "n", "mean", "min", "max", "range")
+
+
+def rolling_dispersion(spark: SparkSession, folder: str) -> DataFrame:
+    """Sample std and variance of each trailing window."""
+    return rolling_features(spark, folder).select("partition", "offset", "sensor_id", "n", "std", "variance")
+
+
+def rate_of_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Change per second across each trailing window."""
+    return rolling_features(spark, folder).select("partition", "offset", "sensor_id", "n", "rate_of_change")
+
+
+def moving_average_spike(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-reading moving average and spike flag."""
+    return rolling_features(spark, folder).select(
+        "partition", "offset", "sensor_id", "value", "moving_avg_5", "above_moving_avg"
+    )
+
+
+def alerts_with_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts with the rolling feature record of their message."""
+    feats = rolling_features(spark, folder).select(
+        "partition", "offset", "n", "mean", "std", "rate_of_change", "moving_avg_5", "above_moving_avg",
+        "window_complete",
+    )
+    a = alerts(spark, folder).select("partition", "offset", "sensor_id", "value", "threshold", "alert_level")
+    return a.join(feats, on=["partition", "offset"], how="left")
+
+
+# ---------------------------------------------------------------- point store
+
+
+def valid_processed(spark: SparkSession, folder: str) -> DataFrame:
+    """Processed messages that pass the point-writer checks."""
+    return ingest.validate_processed(tables.processed_messages(spark, folder)).where(F.col("valid"))
+
+
+def to_points(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Long point rows of every valid processed message."""
+    return points.to_points(valid_processed(spark, folder), _clock(as_of)).select(
+        "partition", "offset", *points.POINT_COLUMNS
+    )
+
+
+def flatten_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature fields of valid processed messages."""
+    return points.flatten_features(valid_processed(spark, folder)).select("partition", "offset", "field", "value")
+
+
+def current_points(spark: SparkSession, folder: str) -> DataFrame:
+    """The store's points with the latest write of each point field."""
+    return points.current_points(tables.stored_points(spark, folder))
+
+
+def pivot_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Current points as one row per series and time."""
+    return points.pivot_points(tables.stored_points(spark, folder))
+
+
+def _lookback(as_of, hours: int, minutes: int) -> tuple[Column, Column]:
+    if hours < 0 or minutes < 0:
+        raise ValueError("hours and minutes must be non-negative")
+    span = (hours * 60 + minutes) or 60
+    end = _clock(as_of)
+    return end - F.expr(f"INTERVAL {span} MINUTES"), end
+
+
+def scan_time_range(
+    spark: SparkSession, folder: str, as_of="2024-06-15T12:00:00Z", hours: int = 6, minutes: int = 0,
+    measurement: str | None = "sensor_measurement",
+) -> DataFrame:
+    """Current points of one measurement from a look-back window before as_of."""
+    start, end = _lookback(as_of, hours, minutes)
+    p = points.time_window(tables.stored_points(spark, folder), start, end)
+    if measurement is not None:
+        p = p.where(F.col("measurement") == measurement)
+    return points.current_points(p)
+
+
+def store_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily per-type summary of stored readings."""
+    return points.store_daily_summary(pivot_points(spark, folder))
+
+
+def store_recent_readings(
+    spark: SparkSession, folder: str, as_of="2024-06-15T12:00:00Z", hours: int = 6, minutes: int = 0
+) -> DataFrame:
+    """The last hours of stored readings as an analysis table."""
+    start, end = _lookback(as_of, hours, minutes)
+    p = points.time_window(tables.stored_points(spark, folder), start, end)
+    return points.pivot_points(p).select(
+        *POINT_TAGS, "time", "value", F.coalesce("is_anomaly", F.lit(False)).alias("is_anomaly")
+    )

@@ -65,3 +65,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def broadcast_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Materialise a derived small table once and broadcast it if its size allows.
+
+    The table (per-type bounds, quartiles and the like) is checkpointed to the
+    shared checkpoint folder, so it is computed once however often it is used;
+    its row count is then checked against ``max_rows``.  Beyond the bound the
+    checkpointed table is returned unhinted and Spark plans a shuffle join.
+    """
+    work_root(df.sparkSession)
+    df = df.checkpoint(eager=True)
+    return bounded_broadcast(df, max_rows)

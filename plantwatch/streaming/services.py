@@ -1,0 +1 @@
+"""Streaming services."""
