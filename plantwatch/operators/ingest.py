@@ -173,13 +173,17 @@ def event_times(raw: DataFrame, as_of: Column | None = None) -> DataFrame:
     )
 
 
-def readings_from_decoded(d: DataFrame) -> DataFrame:
-    """Canonical readings from decoded messages (see ``normalize_readings``)."""
+def readings_from_decoded(d: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Canonical readings from decoded messages (see ``normalize_readings``).
+
+    ``dedupe=False`` is for streams whose copies were already dropped upstream
+    with a watermark, so no unbounded distinct state is kept."""
     t = parse_event_time(F.col("event_time_text"))
     r = d.where(
         ~F.col("corrupt") & F.col("sensor_id").isNotNull() & F.col("sensor_type").isNotNull()
     ).withColumn("time", t).where(F.col("time").isNotNull())
-    r = unique_messages(r)
+    if dedupe:
+        r = unique_messages(r)
     return r.select(
         "partition", "offset", "arrival", "time", "sensor_id", "sensor_type",
         F.coalesce("location", F.lit("unknown")).alias("location"),
@@ -189,6 +193,11 @@ def readings_from_decoded(d: DataFrame) -> DataFrame:
     )
 
 
+def normalize_stream(raw_unique: DataFrame) -> DataFrame:
+    """Canonical readings of a stream whose copies were already dropped."""
+    return readings_from_decoded(decode_messages(raw_unique), dedupe=False).select(*READING_COLUMNS)
+
+
 def normalize_readings(raw: DataFrame) -> DataFrame:
     """The canonical readings table every analysis reads.
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,3 +80,26 @@ def broadcast_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     work_root(df.sparkSession)
     df = df.checkpoint(eager=True)
     return bounded_broadcast(df, max_rows)
+
+
+_SHIPPED_FLAG = "plantwatch.pyfiles.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (for pandas-backed state).
+
+    Zips the installed package once per session and registers it with
+    ``addPyFile``; Spark distributes it to every executor.  Clusters that
+    install the package on all nodes can skip this by setting the flag
+    ``plantwatch.pyfiles.shipped`` to true.
+    """
+    if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
+        return
+    pkg = Path(__file__).resolve().parent
+    out = Path(tempfile.mkdtemp(prefix="plantwatch-pyfiles-")) / "plantwatch.zip"
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+        for f in pkg.rglob("*"):
+            if f.is_file() and "__pycache__" not in f.parts:
+                z.write(f, f.relative_to(pkg.parent))
+    spark.sparkContext.addPyFile(str(out))
+    spark.conf.set(_SHIPPED_FLAG, "true")
