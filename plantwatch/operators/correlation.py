@@ -53,7 +53,7 @@ def correlation_matrix(kept: DataFrame) -> DataFrame:
     corr = F.when(F.col("_sa") * F.col("_sb") > 0, corr)
     corr = F.when((F.col("type_a") == F.col("type_b")) & corr.isNotNull(), F.lit(1.0)).otherwise(corr)
     return (
-        pairs.withColumn("corr", F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0)))
+        pairs.withColumn("corr", F.when(corr.isNotNull(), F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0))))
         .withColumn("_types", n_types)
         .where(F.col("_types") >= 2)
         .select("type_a", "type_b", "buckets", "corr")
