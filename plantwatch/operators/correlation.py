@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantwatch.functions import MICROS_PER_MINUTE, round_time
+from plantwatch.session import work_root
 
 
 def resample_by_type(readings: DataFrame, width_us: int = MICROS_PER_MINUTE) -> DataFrame:
@@ -25,7 +26,10 @@ def resample_by_type(readings: DataFrame, width_us: int = MICROS_PER_MINUTE) ->
 
 def drop_sparse_series(resampled: DataFrame, min_share: float = 0.5) -> DataFrame:
     """Keep the types present in at least ``min_share`` of all buckets (exactly
-    the share is kept); rows of kept types unchanged."""
+    the share is kept); rows of kept types unchanged.  The resampled table (one
+    row per bucket and type) is materialised once, as it is read three times."""
+    work_root(resampled.sparkSession)
+    resampled = resampled.checkpoint(eager=True)
     total = resampled.agg(F.countDistinct("bucket").alias("_total")).withColumn("_k", F.lit(1))
     per_type = resampled.groupBy("sensor_type").agg(F.count(F.lit(1)).alias("_n")).withColumn("_k", F.lit(1))
     kept = (

@@ -70,9 +70,8 @@ def decode_messages(df: DataFrame, processed: bool = False, keep_payload: bool =
         return F.when(ok, F.col(f"_j.{name}"))
 
     v = f("value")
-    cols: list[Column] = [
-        F.col("topic"), F.col("partition"), F.col("offset"), F.col("arrival"), F.col("sensor_key"),
-        *([F.col("payload")] if keep_payload else []),
+    passthrough = ["topic", "partition", "offset", "arrival", "sensor_key", *(["payload"] if keep_payload else [])]
+    fields: list[Column] = [
         (~ok).alias("corrupt"),
         string_field(f("sensor_id")).alias("sensor_id"),
         string_field(f("sensor_type")).alias("sensor_type"),
@@ -86,19 +85,21 @@ def decode_messages(df: DataFrame, processed: bool = False, keep_payload: bool =
     ]
     if processed:
         feats = f("features")
-        cols += [
+        fields += [
             F.when(ok, is_json_true(f("potential_anomaly"))).alias("potential_anomaly"),
             F.when(ok, is_json_true(f("is_anomaly"))).alias("is_anomaly_flag"),
             number_field(f("threshold")).alias("threshold"),
             number_field(f("processed_at")).alias("processed_at"),
             F.when(json_type(feats).startswith("OBJECT"), feats).alias("features"),
         ]
-    out = base.select(*cols)
-    out = out.withColumn(
+    # The decoded fields come out of a generator: filters on them cannot be
+    # pushed below it, so each payload is parsed once per row rather than once
+    # per predicate that reads a field.
+    out = base.select(*passthrough, F.inline(F.array(F.struct(*fields))))
+    return out.withColumn(
         "value_finite",
         F.col("value").isNotNull() & ~F.isnan("value") & (F.abs(F.col("value")) != float("inf")),
     )
-    return out
 
 
 def unique_messages(df: DataFrame) -> DataFrame:

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from plantwatch import functions as fn
 from plantwatch.operators import alerts as alert_ops
-from plantwatch.operators import analysis, clean, correlation, detect, distribution, features, ingest, points
+from plantwatch.operators import analysis, clean, correlation, detect, distribution, features, ingest, points, report
 from plantwatch.schemas import POINT_TAGS, PROCESSED_TOPIC
 from plantwatch.sources import tables
+from plantwatch.session import job_folder, work_root
 from plantwatch.sources.csv_export import ExportReport, export_csv
 from plantwatch.sources.topics import read_topic as scan_topic
 from plantwatch.sources.topics import keyed_json
@@ -287,22 +288,22 @@ def distinct_sensors_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def histogram(spark: SparkSession, folder: str, bins: int = 30) -> DataFrame:
     """Equal-width histogram per sensor type."""
-    return distribution.histogram(readings(spark, folder), bins)
+    return distribution.histogram(materialized_readings(spark, folder), bins)
 
 
 def box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Box-plot numbers per sensor type."""
-    return distribution.box_stats(readings(spark, folder))
+    return distribution.box_stats(materialized_readings(spark, folder))
 
 
 def box_stats_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Box-plot numbers from approximate quartiles."""
-    return distribution.box_stats_approx(readings(spark, folder))
+    return distribution.box_stats_approx(materialized_readings(spark, folder))
 
 
 def box_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Readings outside their type's whiskers."""
-    return distribution.box_outliers(readings(spark, folder)).select(
+    return distribution.box_outliers(materialized_readings(spark, folder)).select(
         "partition", "offset", "sensor_id", "sensor_type", "time", "value"
     )
 
@@ -391,12 +392,19 @@ def moving_average_spike(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alerts_with_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Alerts with the rolling feature record of their message."""
-    feats = rolling_features(spark, folder).select(
+    """Alerts with the rolling feature record of their message.
+
+    The raw topic is decoded once; readings and detector rows both come from
+    that checkpointed decode."""
+    decoded = _materialized_messages(spark, folder)
+    feats = features.rolling_features(ingest.readings_from_decoded(decoded, dedupe=False)).select(
         "partition", "offset", "n", "mean", "std", "rate_of_change", "moving_avg_5", "above_moving_avg",
         "window_complete",
     )
-    a = alerts(spark, folder).select("partition", "offset", "sensor_id", "value", "threshold", "alert_level")
+    rows = decoded.where(ingest.quarantine_reason().isNull())
+    a = detect.classify_alerts(detect.detect_anomalies(rows, tables.threshold_rules(spark, folder))).select(
+        "partition", "offset", "sensor_id", "value", "threshold", "alert_level"
+    )
     return a.join(feats, on=["partition", "offset"], how="left")
 
 
@@ -464,3 +472,54 @@ def store_recent_readings(
     return points.pivot_points(p).select(
         *POINT_TAGS, "time", "value", F.coalesce("is_anomaly", F.lit(False)).alias("is_anomaly")
     )
+
+
+# ---------------------------------------------------------------- report and batch run
+
+
+def _materialized_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw message decoded once (copies removed), checkpointed."""
+    work_root(spark)
+    return ingest.unique_messages(ingest.decode_messages(tables.raw_messages(spark, folder))).checkpoint(eager=True)
+
+
+def materialized_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings, decoded once and checkpointed to the shared folder, for jobs
+    that scan them several times."""
+    work_root(spark)
+    return readings(spark, folder).checkpoint(eager=True)
+
+
+def eda_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The analysis report as one long table, before deduplication."""
+    return report.eda_report(materialized_readings(spark, folder))
+
+
+def batch_analysis(spark: SparkSession, folder: str, n: int | None = None, out_path: str | None = None) -> DataFrame:
+    """The whole batch analysis run.
+
+    Fetches the readings (the first ``n`` in arrival order when given, else all),
+    exports a cleaned copy as CSV, computes the report and the chart numbers
+    (30-bin histograms, box-plot numbers, time series, correlation inputs) and
+    writes them under ``out_path`` (a new job folder by default).  Returns the
+    report rows followed by an 'export' section with the export's row count.
+    """
+    out = out_path or job_folder(spark, "batch_analysis")
+    r = materialized_readings(spark, folder)
+    if n is not None:
+        r = r.orderBy("arrival", "partition", "offset").limit(n).checkpoint(eager=True)
+    exported = export_csv(clean.clean_export_rows(r), f"{out}/cleaned_csv")
+    distribution.histogram(r, 30).write.mode("overwrite").parquet(f"{out}/histogram")
+    distribution.box_stats(r).write.mode("overwrite").parquet(f"{out}/box_stats")
+    analysis.series_with_anomalies(r).write.mode("overwrite").parquet(f"{out}/series")
+    kept = correlation.drop_sparse_series(correlation.resample_by_type(r))
+    correlation.correlation_matrix(kept).write.mode("overwrite").parquet(f"{out}/correlation")
+    correlation.paired_series(kept).write.mode("overwrite").parquet(f"{out}/paired_series")
+    analysis.anomalies_by_location(r).write.mode("overwrite").parquet(f"{out}/anomalies_by_location")
+    analysis.anomalies_by_hour(r).write.mode("overwrite").parquet(f"{out}/anomalies_by_hour")
+    rep = report.eda_report(r)
+    export_row = spark.createDataFrame(
+        [("export", None, None, "rows", float(exported.rows)), ("export", None, None, "written", float(exported.written))],
+        rep.schema,
+    )
+    return rep.unionByName(export_row)

@@ -23,15 +23,27 @@ def _file_source(path: str) -> tuple[str, str | None]:
     return path, None
 
 
-def read_messages(spark: SparkSession, path: str, starting_offsets: str | dict = "earliest") -> DataFrame:
+def read_messages(
+    spark: SparkSession, path: str, starting_offsets: str | dict = "earliest", balance: bool = True
+) -> DataFrame:
     """Batch scan of a topic stored as Parquet files in Kafka's layout.
 
     ``starting_offsets`` is 'earliest' (everything), 'latest' (nothing yet) or a
     ``{partition: first_offset}`` mapping; partitions not named start at the
     beginning.
+
+    With ``balance``, a scan that yields fewer splits than the cluster has cores
+    (a few large files with one row group each) is hash-partitioned by message
+    id, so decoding runs on every core; the later removal of replayed copies
+    reuses that partitioning instead of shuffling again.  Scans of many files
+    are left as they are and decode before their (narrower) shuffle.
     """
-    df = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
-    return _apply_start(df, starting_offsets)
+    df = _apply_start(spark.read.schema(MESSAGE_SCHEMA).parquet(path), starting_offsets)
+    if balance:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores, "topic", "partition", "offset")
+    return df
 
 
 def _apply_start(df: DataFrame, starting_offsets: str | dict) -> DataFrame:
