@@ -117,10 +117,12 @@ def hourly_averages(readings: DataFrame) -> DataFrame:
     )
 
 
-def hourly_matrix(averages: DataFrame, types: list[str]) -> DataFrame:
-    """Wide hour x type presentation of ``hourly_averages`` for the given types.
-    The type list fixes the columns, so no extra job is needed to find them."""
-    return averages.groupBy("hour").pivot("sensor_type", types).agg(F.first("mean"))
+def hourly_matrix(averages: DataFrame, types: list[str] | None = None) -> DataFrame:
+    """Wide hour x type presentation of ``hourly_averages``: one row per hour,
+    one column per type.  Given ``types`` fix the columns; otherwise they are
+    the distinct types, found by one small aggregation."""
+    g = averages.groupBy("hour")
+    return (g.pivot("sensor_type", types) if types is not None else g.pivot("sensor_type")).agg(F.first("mean"))
 
 
 def hourly_stats(readings: DataFrame) -> DataFrame:

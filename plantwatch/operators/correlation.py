@@ -90,3 +90,10 @@ def paired_series(kept: DataFrame, type_a: str | None = None, type_b: str | None
         .where(F.col("a_mean").isNotNull() & F.col("b_mean").isNotNull())
         .select("bucket", "type_a", "type_b", "a_mean", "b_mean")
     )
+
+
+def resample_wide(resampled: DataFrame) -> DataFrame:
+    """The resampled means as a wide table: one row per bucket, one column per
+    sensor type (null where the type has no reading in the bucket).  The
+    column set is the distinct types, found by one small aggregation."""
+    return resampled.groupBy("bucket").pivot("sensor_type").agg(F.first("mean"))

@@ -226,6 +226,11 @@ def hourly_averages(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.hourly_averages(readings(spark, folder))
 
 
+def hourly_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Hour x type matrix of mean values, one column per type."""
+    return analysis.hourly_matrix(hourly_averages(spark, folder))
+
+
 def hourly_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Mean, max and count per sensor type and UTC hour."""
     return analysis.hourly_stats(readings(spark, folder))
@@ -313,6 +318,11 @@ def resample_by_type(spark: SparkSession, folder: str, width_us: int = fn.MICROS
     return correlation.resample_by_type(readings(spark, folder), width_us)
 
 
+def resample_wide(spark: SparkSession, folder: str, width_us: int = fn.MICROS_PER_MINUTE) -> DataFrame:
+    """Bucket means with one column per sensor type."""
+    return correlation.resample_wide(resample_by_type(spark, folder, width_us))
+
+
 def drop_sparse_series(spark: SparkSession, folder: str, width_us: int = fn.MICROS_PER_MINUTE) -> DataFrame:
     """Bucket means of the types present in at least half of the buckets."""
     return correlation.drop_sparse_series(resample_by_type(spark, folder, width_us))
