@@ -19,7 +19,7 @@ from plantwatch.sources import tables
 from plantwatch.session import job_folder, work_root
 from plantwatch.sources.csv_export import ExportReport, export_csv
 from plantwatch.sources.topics import read_topic as scan_topic
-from plantwatch.sources.topics import keyed_json
+from plantwatch.sources.topics import json_with_non_finite, keyed_json
 
 
 def _clock(as_of) -> Column:
@@ -174,7 +174,7 @@ def write_keyed_json(spark: SparkSession, folder: str, processed_at=None) -> Dat
         "offset",
         F.lit(PROCESSED_TOPIC).alias("topic"),
         "sensor_key",
-        keyed_json(fields).alias("json"),
+        json_with_non_finite(keyed_json(fields)).alias("json"),
     )
 
 
@@ -351,11 +351,6 @@ def dedup_rounded(spark: SparkSession, folder: str, width_us: int = fn.MICROS_PE
     return clean.dedup_rounded(readings(spark, folder), width_us)
 
 
-def union_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """The accumulated history of all readings, duplicates kept."""
-    return readings(spark, folder)
-
-
 def clean_export(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned readings in export form, time-sorted."""
     return clean.clean_export_rows(readings(spark, folder))

@@ -45,7 +45,11 @@ def _statement(name: str, body: str) -> str:
         if name in BOUNDS:
             ctes.append(_read("_value_bounds"))
     lines = [ln for ln in "\n,\n".join(ctes).splitlines() if not ln.lstrip().startswith("--")]
-    return "WITH " + "\n".join(lines) + "\n" + body
+    body_lines = [ln for ln in body.splitlines() if not ln.lstrip().startswith("--")]
+    if body_lines and body_lines[0].startswith("WITH "):
+        # The statement has its own common tables: append them to the shared ones.
+        body_lines[0] = "," + body_lines[0][len("WITH"):]
+    return "WITH " + "\n".join(lines) + "\n" + "\n".join(body_lines)
 
 
 @cache

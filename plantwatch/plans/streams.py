@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from plantwatch.functions import MICROS_PER_MINUTE
 from plantwatch.operators import ingest
-from plantwatch.schemas import ALERT_TOPIC
+from plantwatch.schemas import ALERT_TOPIC, READING_COLUMNS
 from plantwatch.session import job_folder
 from plantwatch.sources import tables
 from plantwatch.sources.topics import read_messages_stream
@@ -98,6 +98,14 @@ def _run_live(spark: SparkSession, folder: str, interval_us: int, snapshot_every
     return service, out
 
 
+def union_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The accumulated history of every cycle's readings, duplicates kept."""
+    out = Folders(job_folder(spark, "union_batches"))
+    src = read_messages_stream(spark, tables.table_path(folder, tables.RAW_MESSAGES))
+    _await(live.start_history(src, out.history, out.checkpoints))
+    return spark.read.parquet(out.history).drop("batch").select(*READING_COLUMNS)
+
+
 def live_cycle_summary(spark: SparkSession, folder: str, interval_us: int = MICROS_PER_MINUTE) -> DataFrame:
     """Per-cycle summaries of newly arrived readings."""
     service, _ = _run_live(spark, folder, interval_us, snapshot_every=10)
@@ -130,4 +138,5 @@ __all__ = [
     "live_cycle_summary",
     "persist_points",
     "rolling_features_stream",
+    "union_batches",
 ]

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plantwatch.operators import detect, ingest
 from plantwatch.schemas import ALERT_TOPIC, PROCESSED_TOPIC
-from plantwatch.sources.topics import keyed_json
+from plantwatch.sources.topics import json_with_non_finite, keyed_json
 
 DEDUP_DELAY = "1 day"
 
@@ -98,12 +98,6 @@ def routed(raw: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def json_with_non_finite(text):
-    """JSON text with non-finite ``value`` numbers written as bare NaN/Infinity
-    tokens (as the producer writes them) instead of strings."""
-    return F.regexp_replace(text, r'"value":"(NaN|Infinity|-Infinity)"', '"value":$1')
-
-
 def quarantined(raw: DataFrame) -> DataFrame:
     """Messages the detector cannot process, with payload text and first reason."""
     d = ingest.decode_messages(raw, keep_payload=True).withColumn("reason", ingest.quarantine_reason())

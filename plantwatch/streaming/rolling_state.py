@@ -53,6 +53,34 @@ STATE_SCHEMA = T.StructType(
 )
 
 
+def _windows(values: np.ndarray, size: int) -> np.ndarray:
+    """Rows x size matrix of each row's trailing window, oldest first, NaN-padded."""
+    padded = np.concatenate([np.full(size - 1, np.nan), values])
+    return np.lib.stride_tricks.sliding_window_view(padded, size)
+
+
+def _sequential_stats(w: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Count, mean (sum / count) and sample variance of each window row, adding
+    values oldest first as Spark's window aggregates do, so ties compare alike."""
+    n = np.zeros(w.shape[0])
+    total = np.zeros(w.shape[0])
+    avg = np.zeros(w.shape[0])
+    m2 = np.zeros(w.shape[0])
+    for k in range(w.shape[1]):
+        x = w[:, k]
+        ok = ~np.isnan(x)
+        n = n + ok
+        xs = np.where(ok, x, 0.0)
+        total = total + xs
+        delta = np.where(ok, xs - avg, 0.0)
+        avg = avg + np.where(ok, delta / np.where(n > 0, n, 1.0), 0.0)
+        m2 = m2 + np.where(ok, delta * (xs - avg), 0.0)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        mean = np.where(n > 0, total / np.where(n > 0, n, 1.0), np.nan)
+        var = np.where(n > 1, m2 / np.where(n > 1, n - 1, 1.0), np.nan)
+    return n.astype("int64"), mean, var
+
+
 def window_features(
     times_us: np.ndarray,
     values: np.ndarray,
@@ -64,28 +92,28 @@ def window_features(
 ) -> pd.DataFrame:
     """Features of every row after the first ``n_prior`` rows of an ordered
     series, each over the ``n`` rows ending at it."""
-    s = pd.Series(values, dtype="float64")
-    roll = s.rolling(n, min_periods=1)
-    count = roll.count().to_numpy().astype("int64")
+    values = np.asarray(values, dtype="float64")
+    w = _windows(values, n)
+    count, mean, var = _sequential_stats(w)
+    _, ma, _ = _sequential_stats(_windows(values, ma_size))
     idx = np.arange(len(values))
     first = np.maximum(idx - (n - 1), 0)
     span = (times_us - times_us[first]) / 1e6
     with np.errstate(divide="ignore", invalid="ignore"):
         rate = np.where(span > 0, (values - values[first]) / np.where(span > 0, span, 1.0), 0.0)
-    ma = s.rolling(ma_size, min_periods=1).mean().to_numpy()
     ok = count >= min_rows
     has_ma = count >= ma_size
-    mn = roll.min().to_numpy()
-    mx = roll.max().to_numpy()
+    mn = np.nanmin(w, axis=1) if len(values) else np.empty(0)
+    mx = np.nanmax(w, axis=1) if len(values) else np.empty(0)
     out = pd.DataFrame(
         {
             "n": count.astype("int32"),
-            "mean": np.where(ok, roll.mean().to_numpy(), np.nan),
+            "mean": np.where(ok, mean, np.nan),
             "min": np.where(ok, mn, np.nan),
             "max": np.where(ok, mx, np.nan),
             "range": np.where(ok, mx - mn, np.nan),
-            "std": np.where(ok, roll.std(ddof=1).to_numpy(), np.nan),
-            "variance": np.where(ok, roll.var(ddof=1).to_numpy(), np.nan),
+            "std": np.where(ok, np.sqrt(var), np.nan),
+            "variance": np.where(ok, var, np.nan),
             "rate_of_change": np.where(ok, rate, np.nan),
             "moving_avg_5": np.where(ok & has_ma, ma, np.nan),
         }
