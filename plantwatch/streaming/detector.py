@@ -19,7 +19,9 @@ from plantwatch.operators import detect, ingest
 from plantwatch.schemas import ALERT_TOPIC, PROCESSED_TOPIC
 from plantwatch.sources.topics import json_with_non_finite, keyed_json
 
-DEDUP_DELAY = "1 day"
+# Replayed copies of a message carry its arrival time; copies are dropped while
+# they fall within this delay of the newest arrival seen.
+DEDUP_DELAY = "1 hour"
 
 ROUTED_FIELDS = [
     "sensor_id", "sensor_type", "value", "unit", "timestamp", "is_anomaly", "location",
