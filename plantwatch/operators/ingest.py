@@ -238,10 +238,13 @@ def quarantine_report(quarantined: DataFrame) -> DataFrame:
     )
 
 
-def validate_processed(raw: DataFrame, keep_payload: bool = False) -> DataFrame:
-    """Decoded processed messages (one per message) with ``reason`` and ``valid``."""
+def validate_processed(raw: DataFrame, keep_payload: bool = False, dedupe: bool = True) -> DataFrame:
+    """Decoded processed messages (one per message) with ``reason`` and ``valid``.
+    ``dedupe=False`` is for input whose copies were already dropped."""
     d = decode_messages(raw, processed=True, keep_payload=keep_payload).withColumn("reason", writer_reason())
-    return unique_messages(d).withColumn("valid", F.col("reason").isNull())
+    if dedupe:
+        d = unique_messages(d)
+    return d.withColumn("valid", F.col("reason").isNull())
 
 
 def validate_readings(raw: DataFrame) -> DataFrame:

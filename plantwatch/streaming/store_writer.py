@@ -19,7 +19,10 @@ from plantwatch.streaming.detector import DEDUP_DELAY, unique_stream
 
 
 class PointWriter:
-    """foreachBatch handler writing points, quarantine and metrics tables."""
+    """foreachBatch handler writing points, quarantine and metrics tables.
+
+    Batches come from a stream whose replayed copies were already dropped, so
+    no further deduplication is done here."""
 
     def __init__(self, store_path: str, quarantine_path: str, metrics_path: str, error_alarm_above: int = 10):
         self.store_path = store_path
@@ -37,8 +40,12 @@ class PointWriter:
         )
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         clock = F.current_timestamp()
-        v = ingest.validate_processed(batch, keep_payload=True).withColumn("batch", F.lit(batch_id).cast("long"))
+        v = ingest.validate_processed(batch, keep_payload=True, dedupe=False).withColumn(
+            "batch", F.lit(batch_id).cast("long")
+        )
         v = v.persist()
         try:
             bad = v.where(~F.col("valid")).select(

@@ -33,10 +33,9 @@ def spark():
         },
     )
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
+    if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
         ckpt = tempfile.mkdtemp(prefix="plantwatch-test-ckpt-")
         s.sparkContext.setCheckpointDir(ckpt)
-        s.conf.set("spark.checkpoint.dir", ckpt)
     yield s
 
 
