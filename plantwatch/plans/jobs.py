@@ -15,7 +15,7 @@ from plantwatch import functions as fn
 from plantwatch.operators import alerts as alert_ops
 from plantwatch.operators import analysis, clean, correlation, detect, distribution, features, ingest, points, report
 from plantwatch.schemas import POINT_TAGS, PROCESSED_TOPIC
-from plantwatch.sources import tables
+from plantwatch.sources import store, tables
 from plantwatch.session import job_folder, work_root
 from plantwatch.sources.csv_export import ExportReport, export_csv
 from plantwatch.sources.topics import read_topic as scan_topic
@@ -528,3 +528,24 @@ def batch_analysis(spark: SparkSession, folder: str, n: int | None = None, out_p
         rep.schema,
     )
     return rep.unionByName(export_row)
+
+
+def write_points(spark: SparkSession, folder: str, out_path: str | None = None, as_of=None) -> DataFrame:
+    """Write the point rows of every valid processed message to a point store
+    (a new job folder by default) and read the current points back."""
+    out = out_path or f"{job_folder(spark, 'write_points')}/store"
+    work_root(spark)
+    valid = valid_processed(spark, folder).checkpoint(eager=True)
+    rows = points.message_points(valid, _clock(as_of))
+    store.write_points(rows, out)
+    return store.current(spark, out).select(*store.STORE_COLUMNS)
+
+
+def export_csv_file(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Write the cleaned readings as CSV with a header and read the file back."""
+    out = out_path or f"{job_folder(spark, 'export_csv')}/cleaned_csv"
+    report_ = run_clean_export(spark, folder, out)
+    schema = "time_text string, sensor_id string, sensor_type string, location string, value double, unit string, is_anomaly boolean"
+    if not report_.written:
+        return spark.createDataFrame([], schema)
+    return spark.read.option("header", "true").schema(schema).csv(out)

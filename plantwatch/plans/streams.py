@@ -47,6 +47,25 @@ def run_detector(spark: SparkSession, folder: str, out: Folders, starting_offset
     ))
 
 
+def read_stream(spark: SparkSession, folder: str, starting_offsets: str = "earliest") -> DataFrame:
+    """Stream the raw topic (declared schema, start position a parameter) into a
+    message table and read it back: partition, offset, arrival, sensor_key,
+    payload, one row per message."""
+    out = Folders(job_folder(spark, "read_stream"))
+    raw = detector.unique_stream(
+        read_messages_stream(spark, tables.table_path(folder, tables.RAW_MESSAGES), starting_offsets=starting_offsets)
+    )
+    msgs = raw.select(
+        "partition", "offset", F.col("timestamp").alias("arrival"),
+        F.col("key").cast("string").alias("sensor_key"), F.col("value").cast("string").alias("payload"),
+    )
+    _await(
+        msgs.writeStream.format("parquet").option("path", out.messages)
+        .option("checkpointLocation", out.checkpoints).trigger(availableNow=True).start()
+    )
+    return spark.read.parquet(out.messages)
+
+
 def detect_and_route(spark: SparkSession, folder: str, starting_offsets: str = "earliest") -> DataFrame:
     """Streaming detector over the raw topic: one processed row per detector row
     and one more alert row per alert."""
@@ -137,6 +156,7 @@ __all__ = [
     "live_analysis",
     "live_cycle_summary",
     "persist_points",
+    "read_stream",
     "rolling_features_stream",
     "union_batches",
 ]

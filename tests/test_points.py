@@ -46,3 +46,26 @@ def test_last_write_wins_and_pivot(spark):
     piv = {r.sensor_type: r for r in points.pivot_points(df).collect()}
     assert piv["gas"].value == 2.0 and piv["gas"].is_anomaly is True and piv["gas"].potential_anomaly is None
     assert piv["Gas"].value == 9.0
+
+
+def test_store_round_trip_and_pruning(spark, tmp_path):
+    from plantwatch.sources import store
+
+    clock = F.lit("2024-02-01 00:00:00").cast("timestamp")
+    first = ingest.validate_processed(messages(spark, [BASE], topic="processed-sensor-data")).where("valid")
+    later = dict(BASE, value=99.0)
+    second = ingest.validate_processed(messages(spark, [later], topic="processed-sensor-data")).where("valid")
+    path = str(tmp_path / "store")
+    store.write_points(points.message_points(first, clock), path, seq=F.lit(1))
+    store.write_points(points.message_points(second, clock), path, seq=F.lit(2))
+    assert store.read_points(spark, path).count() == 6
+    cur = store.current(spark, path)
+    assert cur.count() == 3
+    piv = points.pivot_points(cur).first()
+    assert piv.value == 99.0 and piv.is_anomaly is True and piv.potential_anomaly is False
+    start = F.lit("2024-01-15 08:00:00").cast("timestamp")
+    end = F.lit("2024-01-15 09:00:00").cast("timestamp")
+    window = store.current(spark, path, start, end)
+    plan = window._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "date" in plan
+    assert window.count() == 3
