@@ -40,14 +40,14 @@ class PointWriter:
         )
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         clock = F.current_timestamp()
         v = ingest.validate_processed(batch, keep_payload=True, dedupe=False).withColumn(
             "batch", F.lit(batch_id).cast("long")
         )
         v = v.persist()
         try:
+            if v.isEmpty():
+                return
             bad = v.where(~F.col("valid")).select(
                 "partition", "offset", "arrival", "sensor_key", "payload", "reason", "batch"
             )
