@@ -12,8 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Recommended settings for the jobs: adaptive execution (coalescing and skew
-# splitting), UTC session time, Arrow for the pandas-backed stream state.
+# splitting), UTC session time, Arrow for the pandas-backed stream state, and
+# RocksDB for streaming state (replayed-copy ids, per-sensor windows), which
+# keeps large state off the JVM heap.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
