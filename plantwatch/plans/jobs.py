@@ -514,14 +514,14 @@ def batch_analysis(spark: SparkSession, folder: str, n: int | None = None, out_p
     if n is not None:
         r = r.orderBy("arrival", "partition", "offset").limit(n).checkpoint(eager=True)
     exported = export_csv(clean.clean_export_rows(r), f"{out}/cleaned_csv")
-    distribution.histogram(r, 30).write.mode("overwrite").parquet(f"{out}/histogram")
-    distribution.box_stats(r).write.mode("overwrite").parquet(f"{out}/box_stats")
-    analysis.series_with_anomalies(r).write.mode("overwrite").parquet(f"{out}/series")
+    distribution.histogram(r, 30).write.mode("errorifexists").parquet(f"{out}/histogram")
+    distribution.box_stats(r).write.mode("errorifexists").parquet(f"{out}/box_stats")
+    analysis.series_with_anomalies(r).write.mode("errorifexists").parquet(f"{out}/series")
     kept = correlation.drop_sparse_series(correlation.resample_by_type(r))
-    correlation.correlation_matrix(kept).write.mode("overwrite").parquet(f"{out}/correlation")
-    correlation.paired_series(kept).write.mode("overwrite").parquet(f"{out}/paired_series")
-    analysis.anomalies_by_location(r).write.mode("overwrite").parquet(f"{out}/anomalies_by_location")
-    analysis.anomalies_by_hour(r).write.mode("overwrite").parquet(f"{out}/anomalies_by_hour")
+    correlation.correlation_matrix(kept).write.mode("errorifexists").parquet(f"{out}/correlation")
+    correlation.paired_series(kept).write.mode("errorifexists").parquet(f"{out}/paired_series")
+    analysis.anomalies_by_location(r).write.mode("errorifexists").parquet(f"{out}/anomalies_by_location")
+    analysis.anomalies_by_hour(r).write.mode("errorifexists").parquet(f"{out}/anomalies_by_hour")
     rep = report.eda_report(r)
     export_row = spark.createDataFrame(
         [("export", None, None, "rows", float(exported.rows)), ("export", None, None, "written", float(exported.written))],

@@ -19,6 +19,7 @@ from plantwatch.operators import ingest
 from plantwatch.schemas import ALERT_TOPIC, READING_COLUMNS
 from plantwatch.session import job_folder
 from plantwatch.sources import tables
+from plantwatch.sources.batch_tables import read_batches
 from plantwatch.sources.topics import read_messages_stream
 from plantwatch.streaming import detector, live, rolling_state, store_writer
 
@@ -122,7 +123,7 @@ def union_batches(spark: SparkSession, folder: str) -> DataFrame:
     out = Folders(job_folder(spark, "union_batches"))
     src = read_messages_stream(spark, tables.table_path(folder, tables.RAW_MESSAGES))
     _await(live.start_history(src, out.history, out.checkpoints))
-    return spark.read.parquet(out.history).drop("batch").select(*READING_COLUMNS)
+    return read_batches(spark, out.history).select(*READING_COLUMNS)
 
 
 def live_cycle_summary(spark: SparkSession, folder: str, interval_us: int = MICROS_PER_MINUTE) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 # Recommended settings for the jobs: adaptive execution (coalescing and skew
 # splitting), UTC session time, Arrow for the pandas-backed stream state, and
 # RocksDB for streaming state (replayed-copy ids, per-sensor windows), which
-# keeps large state off the JVM heap.
+# keeps large state off the JVM heap.  Outputs are append-only; nothing relies
+# on overwriting.
 RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -23,7 +24,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 

@@ -1,0 +1,69 @@
+"""Append-only tables written once per micro-batch, with replay-safe reads.
+
+A stream writer appends each batch's rows under a fresh attempt id and then
+records (batch, attempt) in the table's commit log.  Readers keep, per batch,
+only the latest committed attempt, so a replayed batch supersedes its earlier
+attempt and an attempt interrupted before its commit is never read.  Nothing
+is ever deleted or overwritten.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from plantwatch.session import bounded_broadcast
+
+COMMITS = "_commits"
+COMMIT_BROADCAST_LIMIT = 1_000_000
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int, partitions: tuple[str, ...] = ()) -> None:
+    """Append ``df`` as batch ``batch_id`` of the table at ``path`` and commit it.
+
+    ``partitions`` are leading partition columns (such as ``date``); the batch
+    and attempt follow them.
+    """
+    spark = df.sparkSession
+    attempt = uuid.uuid4().hex
+    (
+        df.withColumns({"batch": F.lit(batch_id).cast("long"), "attempt": F.lit(attempt)})
+        .write.mode("append")
+        .partitionBy(*partitions, "batch", "attempt")
+        .parquet(path)
+    )
+    commit = spark.range(1).select(
+        F.lit(batch_id).cast("long").alias("batch"),
+        F.lit(attempt).alias("attempt"),
+        F.current_timestamp().alias("committed_at"),
+    )
+    commit.write.mode("append").parquet(f"{path.rstrip('/')}/{COMMITS}")
+
+
+def committed(spark: SparkSession, path: str) -> DataFrame:
+    """The latest committed attempt of each batch."""
+    c = spark.read.parquet(f"{path.rstrip('/')}/{COMMITS}")
+    return c.groupBy("batch").agg(F.max_by("attempt", F.struct("committed_at", "attempt")).alias("attempt"))
+
+
+def read_batches(spark: SparkSession, path: str, upto: int | None = None) -> DataFrame:
+    """Rows of the latest committed attempt of every batch (``batch`` kept,
+    ``attempt`` dropped); with ``upto``, only batches up to that id.  The
+    commit log has one row per batch and is broadcast while it is small."""
+    data = spark.read.parquet(path)
+    keep = committed(spark, path)
+    if upto is not None:
+        data = data.where(F.col("batch") <= upto)
+        keep = keep.where(F.col("batch") <= upto)
+    keep = bounded_broadcast(keep, COMMIT_BROADCAST_LIMIT)
+    return data.join(keep, on=["batch", "attempt"], how="left_semi").drop("attempt")
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether the table has at least one committed batch."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{COMMITS}")
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)

@@ -2,9 +2,9 @@
 
 Each micro-batch is validated; invalid messages go to a quarantine table, valid
 ones become point rows (three reading fields plus feature fields) and a
-metrics row records the batch.  Every output is written under the batch id
-with dynamic partition overwrite, so a replayed batch replaces its own rows and
-never doubles them.  ``seq`` is the write order: the batch's processing clock
+metrics row records the batch.  Every output is appended as a committed
+attempt of its batch; readers see the latest committed attempt per batch, so a
+replayed batch supersedes its rows and never doubles them.  ``seq`` is the write order: the batch's processing clock
 in microseconds; later writes of a point field supersede earlier ones on read.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plantwatch.operators import ingest, points
+from plantwatch.sources.batch_tables import read_batches, write_batch
 from plantwatch.streaming.detector import DEDUP_DELAY, unique_stream
 
 
@@ -31,35 +32,21 @@ class PointWriter:
         self.error_alarm_above = error_alarm_above
 
     @staticmethod
-    def _write(df: DataFrame, path: str, partitions: list[str]) -> None:
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partitions)
-            .parquet(path)
-        )
+    def _write(df: DataFrame, path: str, batch_id: int, partitions: tuple[str, ...] = ()) -> None:
+        write_batch(df, path, batch_id, partitions)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         clock = F.current_timestamp()
-        v = ingest.validate_processed(batch, keep_payload=True, dedupe=False).withColumn(
-            "batch", F.lit(batch_id).cast("long")
-        )
-        v = v.persist()
+        v = ingest.validate_processed(batch, keep_payload=True, dedupe=False).persist()
         try:
             if v.isEmpty():
                 return
-            bad = v.where(~F.col("valid")).select(
-                "partition", "offset", "arrival", "sensor_key", "payload", "reason", "batch"
-            )
-            self._write(bad, self.quarantine_path, ["batch"])
-            pts = points.message_points(v.where(F.col("valid")), clock).withColumns(
-                {"seq": F.unix_micros(clock), "batch": F.lit(batch_id).cast("long")}
-            )
-            self._write(pts, self.store_path, ["date", "batch"])
-            m = ingest.ingest_metrics(v, self.error_alarm_above).withColumns(
-                {"batch": F.lit(batch_id).cast("long"), "written_at": clock}
-            )
-            self._write(m, self.metrics_path, ["batch"])
+            bad = v.where(~F.col("valid")).select("partition", "offset", "arrival", "sensor_key", "payload", "reason")
+            self._write(bad, self.quarantine_path, batch_id)
+            pts = points.message_points(v.where(F.col("valid")), clock).withColumn("seq", F.unix_micros(clock))
+            self._write(pts, self.store_path, batch_id, ("date",))
+            m = ingest.ingest_metrics(v, self.error_alarm_above).withColumn("written_at", clock)
+            self._write(m, self.metrics_path, batch_id)
         finally:
             v.unpersist()
 
@@ -83,13 +70,14 @@ def start_point_writer(
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
-    """Point rows of the store, all writes."""
-    return spark.read.parquet(store_path)
+    """Point rows of the store: every write of the latest committed attempt of
+    each batch."""
+    return read_batches(spark, store_path)
 
 
 def total_metrics(spark: SparkSession, metrics_path: str, error_alarm_above: int = 10) -> DataFrame:
     """Point-writer health over all batches written so far."""
-    m = spark.read.parquet(metrics_path)
+    m = read_batches(spark, metrics_path)
     return m.agg(
         F.sum("written").alias("written"),
         F.sum("errors").alias("errors"),
