@@ -134,14 +134,3 @@ def to_keyed_json(df: DataFrame, topic: str | None, key_col: str, fields: list[s
     (JSON object text of ``fields``)."""
     topic_col = F.lit(topic) if topic is not None else F.col("topic")
     return df.select(topic_col.alias("topic"), F.col(key_col).alias("key"), keyed_json(fields).alias("value"))
-
-
-def write_keyed_stream_sink(df: DataFrame, path: str | None = None, *, kafka_options: dict | None = None):
-    """A writer for keyed messages: Kafka when options are given, else Parquet files
-    with ``topic``, ``key``, ``value`` columns under ``path``."""
-    if kafka_options:
-        w = df.select("topic", F.col("key").cast("binary"), F.col("value").cast("binary")).write.format("kafka")
-        for k, v in kafka_options.items():
-            w = w.option(k, v)
-        return w
-    return df.write.mode("append").partitionBy("topic").format("parquet").option("path", path)

@@ -22,8 +22,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from plantwatch.schemas import MIN_FEATURE_ROWS, MOVING_AVERAGE_SIZE, SPIKE_FACTOR, WINDOW_SIZE
 from plantwatch.session import ship_package
 
-INPUT_COLUMNS = ["partition", "offset", "arrival_us", "sensor_id", "time_us", "value"]
-
 OUTPUT_SCHEMA = T.StructType(
     [
         T.StructField("partition", T.IntegerType()),
