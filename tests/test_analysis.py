@@ -111,3 +111,33 @@ def test_quick_stats_overall_is_sum(spark):
     q = {r.sensor_type: r for r in analysis.quick_stats(_r(spark, rows)).collect()}
     assert q[None].readings == 3 and q[None].anomalies == 1
     assert q["smoke"].readings == 2
+
+
+def test_hourly_correlation_matches_pandas(spark, sf001):
+    """At a one-hour width most types share most buckets, so the result is not
+    empty; it must equal a pandas computation of the same definition."""
+    import numpy as np
+    import pandas as pd
+
+    from plantwatch.functions import MICROS_PER_HOUR
+    from plantwatch.plans import jobs
+
+    r = jobs.readings(spark, sf001).where("value is not null").select("time", "sensor_type", "value").toPandas()
+    r["bucket"] = pd.to_datetime(r["time"]).dt.round("1h")
+    wide = r.groupby(["bucket", "sensor_type"])["value"].mean().unstack()
+    kept = wide.loc[:, wide.notna().sum() >= 0.5 * len(wide)]
+    got = {(x.type_a, x.type_b): x for x in jobs.correlation_matrix(spark, sf001, MICROS_PER_HOUR).collect()}
+    assert len(kept.columns) >= 2 and len(got) == len(kept.columns) ** 2
+    for a in kept.columns:
+        for b in kept.columns:
+            pair = pd.DataFrame({"x": kept[a], "y": kept[b]}).dropna()
+            g = got[(a, b)]
+            assert g.buckets == len(pair)
+            want = pair["x"].corr(pair["y"]) if len(pair) > 1 else np.nan
+            if np.isnan(want):
+                assert g.corr is None
+            else:
+                assert g.corr == pytest.approx(want, abs=1e-9)
+    paired = jobs.paired_series(spark, sf001, MICROS_PER_HOUR).collect()
+    first, second = sorted(kept.columns)[:2]
+    assert len(paired) == len(pd.DataFrame({"x": kept[first], "y": kept[second]}).dropna())
