@@ -40,12 +40,21 @@ def read_messages(
     """
     df = _apply_start(spark.read.schema(MESSAGE_SCHEMA).parquet(path), starting_offsets)
     if balance:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        splits, cores = _splits_and_cores(df)
+        if splits is not None and splits < cores:
             df = df.repartition(cores, "topic", "partition", "offset")
     return df
 
 
+def _splits_and_cores(df: DataFrame) -> tuple[int | None, int]:
+    """Scan splits and cluster cores; splits is None where the session exposes
+    no RDD view (then the scan is left as it is)."""
+    try:
+        return df.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism
+    except Exception:
+        return None, 0
+
+
 def _apply_start(df: DataFrame, starting_offsets: str | dict) -> DataFrame:
     if starting_offsets == "earliest":
         return df
