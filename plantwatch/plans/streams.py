@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from plantwatch.functions import MICROS_PER_MINUTE
 from plantwatch.operators import ingest
-from plantwatch.schemas import READING_COLUMNS
+from plantwatch.schemas import NOTIFICATION_DDL, READING_COLUMNS, READINGS_DDL
 from plantwatch.session import job_folder
 from plantwatch.sources import tables
 from plantwatch.sources.batch_tables import read_batches
@@ -84,7 +84,7 @@ def alert_feed(spark: SparkSession, folder: str) -> DataFrame:
     out = Folders(job_folder(spark, "alert_feed"))
     run_detector(spark, folder, out)
     _await(detector.start_alert_feed(spark, out.routed, out.notifications, out.checkpoints + "/feed"))
-    return spark.read.parquet(out.notifications).select(
+    return spark.read.schema(NOTIFICATION_DDL).parquet(out.notifications).select(
         "partition", "offset", "sensor_type", "location", "value", "unit", "alert_level", "event_time_text", "message"
     )
 
@@ -123,7 +123,7 @@ def union_batches(spark: SparkSession, folder: str) -> DataFrame:
     out = Folders(job_folder(spark, "union_batches"))
     src = read_messages_stream(spark, tables.table_path(folder, tables.RAW_MESSAGES))
     _await(live.start_history(src, out.history, out.checkpoints))
-    return read_batches(spark, out.history).select(*READING_COLUMNS)
+    return read_batches(spark, out.history, ddl=READINGS_DDL).select(*READING_COLUMNS)
 
 
 def live_cycle_summary(spark: SparkSession, folder: str, interval_us: int = MICROS_PER_MINUTE) -> DataFrame:

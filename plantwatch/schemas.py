@@ -108,3 +108,26 @@ FEATURE_SCHEMA = T.StructType(
         T.StructField("window_complete", T.BooleanType()),
     ]
 )
+
+# DDL of tables the jobs write, used to read them back when nothing was written.
+READINGS_DDL = (
+    "partition int, offset bigint, arrival timestamp, time timestamp, sensor_id string, sensor_type string, "
+    "location string, value double, unit string, is_anomaly boolean"
+)
+POINTS_DDL = (
+    "measurement string, sensor_id string, sensor_type string, machine_id string, location string, "
+    "time timestamp, field string, value double, seq bigint, date date, partition int, offset bigint"
+)
+CYCLE_SUMMARY_DDL = (
+    "cycle_start timestamp, sensor_type string, readings bigint, first_time timestamp, last_time timestamp, "
+    "anomalies bigint"
+)
+CYCLE_HISTOGRAM_DDL = "cycle_start timestamp, sensor_type string, bin int, lower double, upper double, count bigint"
+METRICS_DDL = (
+    "written bigint, errors bigint, last_write timestamp, anomalous_written bigint, error_alarm boolean, "
+    "written_at timestamp"
+)
+NOTIFICATION_DDL = (
+    "partition int, offset bigint, sensor_type string, location string, value double, unit string, "
+    "alert_level string, event_time_text string, message string"
+)

@@ -48,10 +48,15 @@ def committed(spark: SparkSession, path: str) -> DataFrame:
     return c.groupBy("batch").agg(F.max_by("attempt", F.struct("committed_at", "attempt")).alias("attempt"))
 
 
-def read_batches(spark: SparkSession, path: str, upto: int | None = None) -> DataFrame:
+def read_batches(spark: SparkSession, path: str, upto: int | None = None, ddl: str | None = None) -> DataFrame:
     """Rows of the latest committed attempt of every batch (``batch`` kept,
     ``attempt`` dropped); with ``upto``, only batches up to that id.  The
-    commit log has one row per batch and is broadcast while it is small."""
+    commit log has one row per batch and is broadcast while it is small.  A
+    table with no committed batch reads as empty with the ``ddl`` columns."""
+    if not exists(spark, path):
+        if ddl is None:
+            raise FileNotFoundError(path)
+        return spark.createDataFrame([], f"{ddl}, batch bigint")
     data = spark.read.parquet(path)
     keep = committed(spark, path)
     if upto is not None:

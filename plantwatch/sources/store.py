@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantwatch.operators import points
+from plantwatch.schemas import POINTS_DDL
 
 STORE_COLUMNS = ("measurement", "sensor_id", "sensor_type", "machine_id", "location", "time", "field", "value",
                  "seq", "date")
@@ -29,8 +30,12 @@ def write_points(point_rows: DataFrame, path: str, seq: Column | None = None) ->
 
 
 def read_points(spark: SparkSession, path: str) -> DataFrame:
-    """Every stored write."""
-    return spark.read.parquet(path)
+    """Every stored write; a store nothing was written to reads as empty."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+        return spark.createDataFrame([], POINTS_DDL)
+    return spark.read.schema(POINTS_DDL).parquet(path)
 
 
 def current(spark: SparkSession, path: str, start: Column | None = None, end: Column | None = None) -> DataFrame:

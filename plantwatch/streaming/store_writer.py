@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plantwatch.operators import ingest, points
+from plantwatch.schemas import METRICS_DDL, POINTS_DDL
 from plantwatch.sources.batch_tables import read_batches, write_batch
 from plantwatch.streaming.detector import DEDUP_DELAY, unique_stream
 
@@ -72,12 +73,12 @@ def start_point_writer(
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
     """Point rows of the store: every write of the latest committed attempt of
     each batch."""
-    return read_batches(spark, store_path)
+    return read_batches(spark, store_path, ddl=POINTS_DDL)
 
 
 def total_metrics(spark: SparkSession, metrics_path: str, error_alarm_above: int = 10) -> DataFrame:
     """Point-writer health over all batches written so far."""
-    m = read_batches(spark, metrics_path)
+    m = read_batches(spark, metrics_path, ddl=METRICS_DDL)
     return m.agg(
         F.sum("written").alias("written"),
         F.sum("errors").alias("errors"),
