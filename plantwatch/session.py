@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 # splitting), UTC session time, Arrow for the pandas-backed stream state, and
 # RocksDB for streaming state (replayed-copy ids, per-sensor windows), which
 # keeps large state off the JVM heap.  Outputs are append-only; nothing relies
-# on overwriting.
+# on overwriting.  Checkpoints a session made are removed by Spark once nothing
+# refers to them.
 RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -24,6 +25,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
