@@ -120,7 +120,10 @@ def hourly_averages(readings: DataFrame) -> DataFrame:
 def hourly_matrix(averages: DataFrame, types: list[str] | None = None) -> DataFrame:
     """Wide hour x type presentation of ``hourly_averages``: one row per hour,
     one column per type.  Given ``types`` fix the columns; otherwise they are
-    the distinct types, found by one small aggregation."""
+    the distinct types, found by one small aggregation.  Column names are the
+    exact type texts, so types that differ only in case (``gas``, ``Gas``) need
+    ``spark.sql.caseSensitive`` to be selected or written by name; the long
+    form is the canonical result."""
     g = averages.groupBy("hour")
     return (g.pivot("sensor_type", types) if types is not None else g.pivot("sensor_type")).agg(F.first("mean"))
 
