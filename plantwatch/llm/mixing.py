@@ -111,8 +111,8 @@ def mix_sources(
         F.sum("size").alias("words"), F.first("size").alias("size"), F.first("part").alias("part"),
         (F.first("part") * F.first("source_size")).alias("wanted"),
     )
-    within = lambda p: F.least(F.greatest(p, F.lit(1e-9)), F.lit(1 - 1e-9))
-    odds = lambda p: within(p) / (1 - within(p))
+    within = lambda p: F.least(F.greatest(p, F.lit(1e-9)), F.lit(1 - 1e-9))
+    odds = lambda p: within(p) / (1 - within(p))
     inclusion = F.col("part") * F.least(F.lit(1.0), F.col("size") / FULL_CHANCE_WORDS)
     rank = odds(_chance(seed)) / odds(inclusion)
     scaled = rank * odds(F.col("part"))  # near the odds of an even place, so blocks have like sizes

@@ -106,7 +106,7 @@ def scan_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Without a notice the labels are empty and the score is 0.  A null text is empty.
     """
     exact = F.col("exact")
-    joined = lambda labels: F.array_join(F.array_sort(labels), ",")
+    joined = lambda labels: F.array_join(F.array_sort(labels), ",")
     found = find_notices(docs, id_col=id_col, text_col=text_col).groupBy(F.col(id_col).alias("found_id"), "row").agg(
         F.count(F.when(exact, 1)).alias("n_base"),
         F.min(F.when(exact, F.col("first_word"))).alias("first_word"),

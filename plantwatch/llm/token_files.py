@@ -66,8 +66,15 @@ class TokenFile:
         return self.ids(place) if place < len(self.index) and self.index["id"][place] == doc_id else None
 
 
+LEVEL = 3
+
+
 def _dictionary(data: bytes) -> zstandard.ZstdCompressionDict | None:
-    return zstandard.ZstdCompressionDict(data) if data else None
+    if not data:
+        return None
+    dictionary = zstandard.ZstdCompressionDict(data)
+    dictionary.precompute_compress(level=LEVEL)  # once, not for each document
+    return dictionary
 
 
 def _packed(ids: bytes, width: int) -> bytes:
@@ -108,7 +115,7 @@ def _file(entries: list[tuple[int, int, int]], frames: list[bytes], ids: int, wi
 def _write_files(batches: Iterator[pa.RecordBatch], path: str, end_id: int, dictionary: bytes) -> Iterator[pa.RecordBatch]:
     end, width = np.uint32(end_id).tobytes(), _width(path)
     digest = hashlib.sha256(dictionary).digest()
-    writer = zstandard.ZstdCompressor(level=3, dict_data=_dictionary(dictionary))
+    writer = zstandard.ZstdCompressor(level=LEVEL, dict_data=_dictionary(dictionary))
     entries, frames, size, count = [], [], 0, 0
     for batch in batches:
         for begin in range(0, batch.num_rows, 256):

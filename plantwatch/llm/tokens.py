@@ -14,11 +14,11 @@ from functools import lru_cache
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
 
-from tokenizers import Tokenizer  # noqa: E402
+from tokenizers import Tokenizer
 
 WORDS_KEPT = 500_000  # twice as many at most, of about 200 bytes each
 _INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
-_OTHER_SPACE = re.compile(r"\s\s|\A\s|\s\Z")
+_OTHER_SPACE = re.compile("[\t\r\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
 
 def _byte_letters() -> dict[int, int]:
@@ -30,6 +30,7 @@ def _byte_letters() -> dict[int, int]:
 
 
 _LETTERS = _byte_letters()
+_SPACE = chr(_LETTERS[32])
 
 
 class WordTokenizer(dict):
@@ -59,7 +60,11 @@ class WordTokenizer(dict):
             self.clear()
         ids = self.older.get(word)
         if ids is None:
-            ids = self._encode_word(word)
+            if word.isascii() and word.isalpha():  # by far the most
+                piece = word.lower() if self.drops_space else _SPACE + word
+                ids = array("I", [x.id for x in self.model.tokenize(piece)]).tobytes()
+            else:
+                ids = self._encode_word(word)
         self[word] = ids
         return ids
 
@@ -70,10 +75,12 @@ class WordTokenizer(dict):
         line ends are pieces of their own.  All else takes the library's whole way."""
         bare = self.drops_space or word[:1] == "\0"
         text = word if self.drops_space or not bare else word[1:]
-        if text.isalpha() and max(text) < "ɐ":
-            piece = text.lower() if self.drops_space else text if bare else " " + text
-            if not piece.isascii() or not bare:
+        piece = text.lower() if self.drops_space else text
+        if piece.isalpha() and max(piece) < "ɐ":
+            if not piece.isascii():
                 piece = piece.encode().decode("latin-1").translate(_LETTERS)
+            if not bare:
+                piece = _SPACE + piece
             return array("I", [x.id for x in self.model.tokenize(piece)]).tobytes()
         mark = "" if self.drops_space else "\0"
         if text[-1:] in (".", ",") and text[:-1].isalpha():
@@ -85,11 +92,15 @@ class WordTokenizer(dict):
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text."""
+        if not text:
+            return b""
         if self.drops_space:
             words = text.replace("\n", " ").split(" ")
         else:
-            # Cut before single spaces only; the first word, which follows none, is marked.
-            words = _INNER_SPACE.split(text) if _OTHER_SPACE.search(text) else text.split(" ")
+            # Words are cut before single spaces only; the first one, which follows none, is marked.
+            words = text.split(" ")
+            if "" in words or "\n " in text or " \n" in text or text[0] == "\n" or text[-1] == "\n" or _OTHER_SPACE.search(text):
+                words = _INNER_SPACE.split(text)
             words = ["\0" + words[0], *words[1:]] if "\0" not in text else ["\0" + text]
         return b"".join(map(self.__getitem__, words))
 

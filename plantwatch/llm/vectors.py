@@ -33,8 +33,8 @@ def dealt(rows: DataFrame, queries: DataFrame, keys: list[str]) -> tuple[DataFra
     parts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / VECTORS_PER_GROUP).alias("parts"))
     turns = queries.groupBy(*keys).agg(F.ceil(F.count("*") / QUERIES_PER_GROUP).alias("turns"))
     sizes = parts.join(turns, keys)
-    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
-    every = lambda n: F.explode(F.expr(f"sequence(0L, {n} - 1)"))
+    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
+    every = lambda n: F.explode(F.expr(f"sequence(0L, {n} - 1)"))
     rows = rows.join(sizes, keys).withColumn("part", own("parts")).withColumn("turn", every("turns")).drop("parts", "turns")
     queries = queries.join(sizes, keys).withColumn("turn", own("turns")).withColumn("part", every("parts"))
     # New names for the columns let Spark tell queries from the rows they come from.
