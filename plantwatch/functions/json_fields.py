@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from plantwatch.schemas import CORRUPT_COLUMN, PAYLOAD_SCHEMA
 
 # A number written as text: optional sign, digits, optional fraction.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
 _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 

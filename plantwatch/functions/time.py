@@ -97,7 +97,8 @@ def utc_date(ts: Column | str) -> Column:
 
 def utc_text(ts: Column | str, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Format a timestamp in UTC; the default pattern drops the fraction."""
-    wall = F.convert_timezone(None, F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
+    # Counted from the epoch, so the session's time zone and its repeated hours play no part.
+    wall = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=F.unix_micros(_col(ts)) / F.lit(1_000_000).cast("decimal(7,0)"))
     return F.date_format(wall, pattern)
 
 

@@ -117,15 +117,33 @@ def hourly_averages(readings: DataFrame) -> DataFrame:
     )
 
 
+def column_names(types: list[str | None]) -> dict[str | None, str]:
+    """A column name for each sensor type.  Types that differ only in case would clash
+    as columns, so all but the first of them, in text order, get a number."""
+    names, used = {}, {"hour", "bucket"}
+    for x in sorted(types, key=lambda x: (x is None, x or "")):
+        name, number = str(x), 2
+        while name.lower() in used:
+            name, number = f"{x}_{number}", number + 1
+        used.add(name.lower())
+        names[x] = name
+    return names
+
+
+def wide(cells: DataFrame, row: str, types: list[str] | None = None) -> DataFrame:
+    """``cells`` (row, sensor_type, mean) with a row for each ``row`` and a column for each
+    type.  ``types`` fix the columns; otherwise they are the distinct types, found by
+    one small aggregation."""
+    if types is None:
+        types = [x[0] for x in cells.select("sensor_type").distinct().collect()]
+    cell = lambda x: F.max(F.when(F.col("sensor_type").eqNullSafe(F.lit(x)), F.col("mean")))
+    columns = [cell(x).alias(name) for x, name in column_names(types).items()]
+    return cells.groupBy(row).agg(*columns) if columns else cells.select(row).distinct()
+
+
 def hourly_matrix(averages: DataFrame, types: list[str] | None = None) -> DataFrame:
-    """Wide hour x type presentation of ``hourly_averages``: one row per hour,
-    one column per type.  Given ``types`` fix the columns; otherwise they are
-    the distinct types, found by one small aggregation.  Column names are the
-    exact type texts, so types that differ only in case (``gas``, ``Gas``) need
-    ``spark.sql.caseSensitive`` to be selected or written by name; the long
-    form is the canonical result."""
-    g = averages.groupBy("hour")
-    return (g.pivot("sensor_type", types) if types is not None else g.pivot("sensor_type")).agg(F.first("mean"))
+    """Wide hour x type presentation of ``hourly_averages``."""
+    return wide(averages, "hour", types)
 
 
 def hourly_stats(readings: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantwatch.functions import MICROS_PER_MINUTE, round_time
+from plantwatch.operators.analysis import wide
 from plantwatch.session import work_root
 
 
@@ -94,8 +95,5 @@ def paired_series(kept: DataFrame, type_a: str | None = None, type_b: str | None
 
 def resample_wide(resampled: DataFrame) -> DataFrame:
     """The resampled means as a wide table: one row per bucket, one column per
-    sensor type (null where the type has no reading in the bucket).  The
-    column set is the distinct types, found by one small aggregation; types
-    that differ only in case need ``spark.sql.caseSensitive`` to be selected or
-    written by name."""
-    return resampled.groupBy("bucket").pivot("sensor_type").agg(F.first("mean"))
+    sensor type (null where the type has no reading in the bucket)."""
+    return wide(resampled, "bucket")

@@ -17,7 +17,7 @@ from plantwatch.operators import analysis, clean, correlation, detect, distribut
 from plantwatch.schemas import POINT_TAGS, PROCESSED_TOPIC
 from plantwatch.sources import store, tables
 from plantwatch.session import job_folder, work_root
-from plantwatch.sources.csv_export import ExportReport, export_csv
+from plantwatch.sources.csv_export import CSV_OPTIONS, ExportReport, export_csv
 from plantwatch.sources.topics import read_topic as scan_topic
 from plantwatch.sources.topics import json_with_non_finite, keyed_json
 
@@ -548,4 +548,4 @@ def export_csv_file(spark: SparkSession, folder: str, out_path: str | None = Non
     schema = "time_text string, sensor_id string, sensor_type string, location string, value double, unit string, is_anomaly boolean"
     if not report_.written:
         return spark.createDataFrame([], schema)
-    return spark.read.option("header", "true").schema(schema).csv(out)
+    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(out).fillna("", ["unit"])

@@ -43,12 +43,13 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job tables.
 
     Uses ``spark.checkpoint.dir`` (or the context's checkpoint directory) as the
-    cluster names it.  Only when neither is set, as in local runs, a fresh
-    folder is made and registered as the checkpoint directory.
+    cluster names it.  When neither is set, a folder under the warehouse, which
+    every executor reaches too, becomes the checkpoint directory.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="plantwatch-"))
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        spark.sparkContext.setCheckpointDir(f"{warehouse.rstrip('/')}/_plantwatch_work")
         root = spark.sparkContext.getCheckpointDir()
     return root
 

@@ -57,7 +57,9 @@ def read_batches(spark: SparkSession, path: str, upto: int | None = None, ddl: s
         if ddl is None:
             raise FileNotFoundError(path)
         return spark.createDataFrame([], f"{ddl}, batch bigint")
-    data = spark.read.parquet(path)
+    # With declared columns, a table whose batches are all empty can be read too.
+    reader = spark.read if ddl is None else spark.read.schema(f"{ddl}, batch bigint, attempt string")
+    data = reader.parquet(path)
     keep = committed(spark, path)
     if upto is not None:
         data = data.where(F.col("batch") <= upto)

@@ -7,6 +7,7 @@ layout (``key``, ``value``, ``topic``, ``partition``, ``offset``, ``timestamp``,
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,17 +74,25 @@ def read_messages_stream(
     path: str | None = None,
     *,
     kafka_options: dict | None = None,
-    starting_offsets: str = "earliest",
+    starting_offsets: str | dict = "earliest",
+    position_path: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Streaming scan of a topic.
 
+    The stream starts at 'earliest', at 'latest' (only messages that come after
+    the first start) or at a ``{partition: first_offset}`` mapping.  For files,
+    'latest' is turned into offsets once and saved at ``position_path``, so a
+    restart goes on from the same position.
+
     With ``kafka_options`` (``kafka.bootstrap.servers``, ``subscribe`` ...) the
     Kafka source is used and ``starting_offsets`` is passed through.  Otherwise
     ``path`` names Parquet files in Kafka's layout, read with the declared
     schema; a path to a single file is read through a file-name filter.
     """
     if kafka_options:
+        if isinstance(starting_offsets, dict):  # for the one topic subscribed to; -2 is the earliest
+            starting_offsets = json.dumps({kafka_options["subscribe"]: {str(k): v for k, v in starting_offsets.items()}})
         reader = spark.readStream.format("kafka").option("startingOffsets", starting_offsets)
         for k, v in kafka_options.items():
             reader = reader.option(k, v)
@@ -97,9 +106,22 @@ def read_messages_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if starting_offsets == "latest":
-        reader = reader.option("latestFirst", "false")
-        return reader.parquet(folder).where(F.lit(False))
-    return reader.parquet(folder)
+        starting_offsets = _latest_offsets(spark, path, position_path)
+    return _apply_start(reader.parquet(folder), starting_offsets)
+
+
+def _latest_offsets(spark: SparkSession, path: str, position_path: str | None) -> dict[int, int]:
+    """The first offset of each partition that isn't there yet, as saved by the first start."""
+    if position_path:
+        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{position_path}/_SUCCESS")
+        if place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place):
+            return {r["partition"]: r["next"] for r in spark.read.parquet(position_path).collect()}
+    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+    # One row for each partition of the topic.
+    found = {r[0]: r[1] for r in messages.groupBy("partition").agg(F.max("offset") + 1).collect()}
+    if position_path:
+        spark.createDataFrame(list(found.items()), "partition int, next bigint").write.mode("overwrite").parquet(position_path)
+    return found
 
 
 def topic_messages(raw: DataFrame) -> DataFrame:

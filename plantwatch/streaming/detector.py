@@ -19,10 +19,6 @@ from plantwatch.operators import detect, ingest
 from plantwatch.schemas import ALERT_TOPIC, PROCESSED_TOPIC
 from plantwatch.sources.topics import json_with_non_finite, keyed_json
 
-# Replayed copies of a message carry its arrival time; copies are dropped while
-# they fall within this delay of the newest arrival seen.
-DEDUP_DELAY = "1 hour"
-
 ROUTED_FIELDS = [
     "sensor_id", "sensor_type", "value", "unit", "timestamp", "is_anomaly", "location",
     "potential_anomaly", "threshold", "processed_at", "alert_level",
@@ -61,14 +57,13 @@ ROUTED_SCHEMA = T.StructType(
 )
 
 
-def unique_stream(raw: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop copies of a message (same topic, partition, offset) that arrive
-    within ``delay`` of each other; state is bounded by the arrival watermark.
+def unique_stream(raw: DataFrame, copies: bool = True) -> DataFrame:
+    """Each message (topic, partition, offset) once, however late or out of order it comes.
 
-    The event-time marker is removed from the columns afterwards, so tables
-    written downstream do not carry it into later batch reads."""
-    unique = raw.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
-    return unique.select(*[F.col(c).alias(c, metadata={}) for c in unique.columns])
+    Topics kept as files may hold copies of a message, also in later files, so the
+    ids seen so far are kept as checkpointed state: a few bytes for each message of
+    the topic.  Kafka delivers each offset once; ``copies=False`` then keeps none."""
+    return raw.dropDuplicates(["topic", "partition", "offset"]) if copies else raw
 
 
 def routed(raw: DataFrame, rules: DataFrame) -> DataFrame:
@@ -117,15 +112,16 @@ def start_detector(
     *,
     kafka_options: dict | None = None,
     trigger: dict | None = None,
-    dedup_delay: str = DEDUP_DELAY,
+    copies: bool = True,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the routing query and the quarantine query.
 
     Routed messages go to Kafka (``kafka_options``) or to a Parquet folder
     partitioned by topic; quarantined messages go to their own table.  Both
-    resume from their checkpoints.
+    resume from their checkpoints.  ``copies`` says whether the topic may hold
+    copies of a message.
     """
-    unique = unique_stream(raw_stream, dedup_delay)
+    unique = unique_stream(raw_stream, copies)
     trig = trigger or {"availableNow": True}
     r = routed(unique, rules)
     if kafka_options:

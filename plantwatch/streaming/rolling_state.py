@@ -141,8 +141,8 @@ def _update(n: int):
         times = np.concatenate([prior_t, new["time_us"].to_numpy(dtype="int64")])
         values = np.concatenate([prior_v, new["value"].to_numpy(dtype="float64")])
         feats = window_features(times, values, len(prior_t), n=n)
-        keep = n - 1
-        state.update((times[-keep:].tolist(), values[-keep:].tolist()))
+        first = max(0, len(times) - (n - 1))
+        state.update((times[first:].tolist(), values[first:].tolist()))
         head = new[["partition", "offset", "sensor_id", "time_us", "value"]].reset_index(drop=True)
         yield pd.concat([head, feats], axis=1)
 

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from plantwatch.operators import ingest, points
 from plantwatch.schemas import METRICS_DDL, POINTS_DDL
 from plantwatch.sources.batch_tables import read_batches, write_batch
-from plantwatch.streaming.detector import DEDUP_DELAY, unique_stream
+from plantwatch.streaming.detector import unique_stream
 
 
 class PointWriter:
@@ -58,11 +58,11 @@ def start_point_writer(
     checkpoint: str,
     *,
     trigger: dict | None = None,
-    dedup_delay: str = DEDUP_DELAY,
+    copies: bool = True,
 ) -> StreamingQuery:
     """Run the point writer over a processed-topic stream; resumes from its checkpoint."""
     return (
-        unique_stream(processed_stream, dedup_delay)
+        unique_stream(processed_stream, copies)
         .writeStream.foreachBatch(writer)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))

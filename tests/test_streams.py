@@ -7,14 +7,16 @@ import tempfile
 
 import numpy as np
 import pytest
+from conftest import messages
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from plantwatch.functions import MICROS_PER_MINUTE, floor_time
-from plantwatch.operators import ingest, points
+from plantwatch.operators import detect, ingest, points
 from plantwatch.plans import jobs
 from plantwatch.plans.streams import Folders, run_detector
 from plantwatch.sources import tables
+from plantwatch.sources.csv_export import CSV_OPTIONS
 from plantwatch.sources.topics import read_messages_stream
 from plantwatch.streaming import detector, live, rolling_state, store_writer
 
@@ -147,7 +149,48 @@ def test_live_summaries_equal_batch(spark, sf0001):
     cols = ["cycle_start", "sensor_type", "readings", "first_time", "last_time", "anomalies"]
     assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
     assert want.select(*cols).exceptAll(got.select(*cols)).count() == 0
-    snap = spark.read.option("header", "true").csv(out.live + "/snapshots/final")
+    snap = spark.read.options(**CSV_OPTIONS).csv(out.live + "/snapshots/final")
     assert snap.count() == service.snapshot_rows(spark).count() == jobs.dedup_rounded(spark, sf0001).count()
-    cycles = spark.read.option("header", "true").csv(out.live + "/snapshots/cycle_000002")
-    assert cycles.count() > 0
+    last = want.select("cycle_start").distinct().count() // 2 * 2
+    assert spark.read.options(**CSV_OPTIONS).csv(f"{out.live}/snapshots/cycle_{last:06d}").count() > 0
+
+
+@pytest.fixture()
+def split_topic(spark, sf0001, tmp_path):
+    """The raw topic stored as one file for each group of partitions, so arrival times restart with each file."""
+    raw = spark.read.parquet(f"{sf0001}/sensor_messages.parquet")
+    folder = tmp_path / "topic"
+    for k in range(4):
+        raw.where(F.col("partition") % 4 == k).coalesce(1).write.mode("append").parquet(str(folder))
+    return str(folder)
+
+
+def test_no_message_is_lost_when_partitions_arrive_one_after_the_other(spark, split_topic, tmp_path):
+    source = read_messages_stream(spark, split_topic, max_files_per_trigger=1)
+    queries = detector.start_detector(
+        source, detect.default_rules(spark), f"{tmp_path}/routed", f"{tmp_path}/bad", f"{tmp_path}/checkpoints"
+    )
+    for q in queries:
+        q.awaitTermination()
+    ids = ["partition", "offset"]
+    raw = spark.read.parquet(split_topic).dropDuplicates(["topic", *ids])
+    want = sorted(map(tuple, detector.routed(raw, detect.default_rules(spark)).select("topic", *ids).collect()))
+    got = spark.read.parquet(f"{tmp_path}/routed").select("topic", *ids).collect()
+    assert sorted(map(tuple, got)) == want
+    assert spark.read.parquet(f"{tmp_path}/bad").count() == detector.quarantined(raw).count() > 0
+
+
+def test_latest_starts_after_the_messages_already_there(spark, tmp_path):
+    topic, position = f"{tmp_path}/topic", f"{tmp_path}/position"
+    messages(spark, ["old"] * 3).write.parquet(topic)
+
+    def run():
+        stream = read_messages_stream(spark, topic, starting_offsets="latest", position_path=position)
+        q = stream.writeStream.format("parquet").option("path", f"{tmp_path}/out").option(
+            "checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True).start()
+        q.awaitTermination()
+
+    run()
+    messages(spark, ["old"] * 3 + ["new"] * 2).where("offset >= 3").write.mode("append").parquet(topic)
+    run()
+    assert [bytes(r.value) for r in spark.read.parquet(f"{tmp_path}/out").collect()] == [b"new"] * 2

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 
 from plantwatch.functions import parse_event_time, round_time, utc_date, utc_hour, utc_minute, utc_text
 
@@ -49,3 +51,13 @@ def test_calendar_parts_ignore_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert (r.h, r.m, r.d, r.x) == (23, 59, dt.date(2024, 6, 1), "2024-06-01 23:59:30")
+
+
+def test_utc_text_in_a_repeated_hour_of_the_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        hours = spark.range(4, 9).select(utc_text(F.timestamp_seconds(F.lit(1730606400 - 14400) + F.col("id") * 3600 + 1800)).alias("t"))
+        assert [r.t for r in hours.collect()] == [f"2024-11-03 {h:02d}:30:00" for h in range(4, 9)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
