@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantwatch.llm.frames import record_batch
+from plantwatch.llm.frames import record_batch, written
 from plantwatch.session import ship_package
 
 STATES = ("", "system", "user", "assistant")  # the role of the last turn; "" before the first
@@ -189,7 +189,7 @@ def format_chats(conversations: DataFrame, block_turns: int = BLOCK_TURNS) -> Da
         number.alias("turn"), F.col("role").cast("string").alias("role"), F.col("text").cast("string").alias("text"),
     )
     several = rows.where("alone is null").groupBy("conv").agg(F.min("block").alias("low"), F.max("block").alias("high"))
-    several = several.where("low < high").select("conv")
+    several = written(several.where("low < high").select("conv"), "long_chats")  # mostly few; Spark sees their size
     order = ["conv", "alone", "block", F.col("turn").asc_nulls_last(), "role", "text"]
 
     def in_order(df: DataFrame) -> DataFrame:

@@ -101,7 +101,7 @@ def nearest_vectors(
     # One row of range limits for each curve.
     shares = F.array(*(F.lit(k / ranges) for k in range(1, ranges)))
     limits = placed.groupBy("width", "curve").agg(F.percentile_approx("key", shares, F.lit(10_000)).alias("limits"))
-    placed = placed.join(limits, ["width", "curve"]).select(
+    placed = placed.join(written(limits, "limits"), ["width", "curve"]).select(
         "id", "vector", "width", "curve", F.expr("size(filter(limits, x -> x < key))").alias("range")
     )
     around = F.explode(F.sequence(F.greatest(F.col("range") - beside, F.lit(0)), F.least(F.col("range") + beside, F.lit(ranges - 1))))

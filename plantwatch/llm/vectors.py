@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantwatch.llm.frames import written
+
 VECTORS_PER_GROUP = 20_000
 QUERIES_PER_GROUP = 4_000
 
@@ -32,7 +34,8 @@ def dealt(rows: DataFrame, queries: DataFrame, keys: list[str]) -> tuple[DataFra
     thousand rows.  Both have an id."""
     parts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / VECTORS_PER_GROUP).alias("parts"))
     turns = queries.groupBy(*keys).agg(F.ceil(F.count("*") / QUERIES_PER_GROUP).alias("turns"))
-    sizes = parts.join(turns, keys)
+    # Written, so that Spark knows how small it is and leaves the rows where they are.
+    sizes = written(parts.join(turns, keys), "groups")
     own = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
     every = lambda n: F.explode(F.expr(f"sequence(0L, {n} - 1)"))
     rows = rows.join(sizes, keys).withColumn("part", own("parts")).withColumn("turn", every("turns")).drop("parts", "turns")
