@@ -22,7 +22,9 @@ RANKED_TOGETHER = 1000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: float = MOST_COPIES) -> DataFrame:
-    """(source, source_size, target) for each source of ``sizes`` (source, size).
+    """(source, source_size, sized, target) for each source of ``sizes`` (source, size).
+
+    ``sized`` counts the documents that have words.
 
     In the order of their names, null last, sources have ``weights`` in turn and
     share the total size by them.  No target exceeds ``most`` times the source's
@@ -30,7 +32,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most:
     the smaller of that limit and level x weight, with one level for all: sources
     are filled up in the order of limit / weight until the level holds.
     """
-    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count_if(F.col("size") > 0).alias("sized"))
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
     turn = (F.row_number().over(by_name) - 1) % len(weights)
     weight = F.element_at(F.array(*map(F.lit, weights)), (turn + 1).cast("int"))
@@ -44,7 +46,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most:
     table = table.withColumn("level", left / F.sum("weight").over(rest))
     level = F.max(F.when(F.col("level") <= F.col("full_at"), F.col("level"))).over(every)
     table = table.withColumn("target", F.least("limit", F.coalesce(level, F.lit(0.0)) * F.col("weight")))
-    return table.select("source", "source_size", "target")
+    return table.select("source", "source_size", "sized", "target")
 
 
 def _chance(seed: int) -> Column:
@@ -55,12 +57,11 @@ def _chance(seed: int) -> Column:
 def _sampled(units: DataFrame) -> DataFrame:
     """The (source_number, id, row) of documents that are taken once more.
 
-    ``units`` has place (in the ranking, from 0 to 1), words, source_number and
-    wanted (words still missing in the source).  Places are summed in blocks; the
+    ``units`` has place (in the ranking, from 0 to 1), words, source_number,
+    wanted (words still missing in the source) and blocks (of the source).  Places are summed in blocks; the
     block that reaches what is wanted is gone through one by one, and documents
     too large for the rest are passed over."""
-    counts = units.groupBy("source_number").agg(F.ceil(F.count("*") / RANKED_TOGETHER).alias("blocks"))
-    units = units.join(counts, "source_number").withColumn("block", F.floor(F.col("place") * F.col("blocks")))
+    units = units.withColumn("block", F.floor(F.col("place") * F.col("blocks")))
     so_far = Window.partitionBy("source_number").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     sums = units.groupBy("source_number", "block").agg(F.sum("words").alias("sum"), F.first("wanted").alias("wanted"))
     sums = sums.withColumn("room", F.col("wanted") - F.coalesce(F.sum("sum").over(so_far), F.lit(0)))
@@ -101,6 +102,7 @@ def mix_sources(
     copies = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     targets = written(
         targets.withColumn("whole", F.floor(copies + 1e-9))
+        .withColumn("blocks", F.ceil(F.col("sized") / RANKED_TOGETHER))
         .withColumn("part", F.greatest(copies - F.col("whole"), F.lit(0.0)))
         .withColumn("source_number", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))),
         "targets",
@@ -109,7 +111,7 @@ def mix_sources(
 
     units = placed.where("size > 0 and part > 0").groupBy("source_number", "id", "row").agg(
         F.sum("size").alias("words"), F.first("size").alias("size"), F.first("part").alias("part"),
-        (F.first("part") * F.first("source_size")).alias("wanted"),
+        (F.first("part") * F.first("source_size")).alias("wanted"), F.first("blocks").alias("blocks"),
     )
     within = lambda p: F.least(F.greatest(p, F.lit(1e-9)), F.lit(1 - 1e-9))
     odds = lambda p: within(p) / (1 - within(p))
@@ -117,7 +119,7 @@ def mix_sources(
     rank = odds(_chance(seed)) / odds(inclusion)
     scaled = rank * odds(F.col("part"))  # near the odds of an even place, so blocks have like sizes
     units = units.withColumn("place", scaled / (1 + scaled))
-    extra = _sampled(units.select("source_number", "id", "row", "place", "words", "wanted")).select(
+    extra = _sampled(units.select("source_number", "id", "row", "place", "words", "wanted", "blocks")).select(
         F.col("source_number").alias("extra_source"), F.col("id").alias("extra_id"), F.col("row").alias("extra_row"),
         F.lit(1).alias("extra"),
     )
