@@ -97,3 +97,17 @@ def resample_wide(resampled: DataFrame) -> DataFrame:
     """The resampled means as a wide table: one row per bucket, one column per
     sensor type (null where the type has no reading in the bucket)."""
     return wide(resampled, "bucket")
+
+
+def relationships(kept: DataFrame) -> DataFrame:
+    """The kept series, their correlations and the first pair as one long table.
+
+    ``section`` is 'series' (bucket, type_a, a_mean), 'correlation' (type_a, type_b,
+    buckets, corr) or 'pair' (bucket, type_a, type_b, a_mean, b_mean); the other
+    columns are null.
+    """
+    series = kept.select(F.lit("series").alias("section"), "bucket", F.col("sensor_type").alias("type_a"), F.col("mean").alias("a_mean"))
+    matrix = correlation_matrix(kept).withColumn("section", F.lit("correlation"))
+    pair = paired_series(kept).withColumn("section", F.lit("pair"))
+    table = series.unionByName(matrix, allowMissingColumns=True).unionByName(pair, allowMissingColumns=True)
+    return table.select("section", "bucket", "type_a", "type_b", "a_mean", "b_mean", "buckets", "corr")

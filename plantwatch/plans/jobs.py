@@ -338,6 +338,11 @@ def paired_series(spark: SparkSession, folder: str, width_us: int = fn.MICROS_PE
     return correlation.paired_series(drop_sparse_series(spark, folder, width_us))
 
 
+def drop_sparse_series_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sensor types relate hour by hour: dense series, correlations and the first pair."""
+    return correlation.relationships(drop_sparse_series(spark, folder, fn.MICROS_PER_HOUR))
+
+
 # ---------------------------------------------------------------- cleaning
 
 
@@ -438,6 +443,12 @@ def current_points(spark: SparkSession, folder: str) -> DataFrame:
     return points.current_points(tables.stored_points(spark, folder))
 
 
+def compact_store(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Write the point store without superseded writes (to a new job folder by
+    default) and report per date how many writes it held, keeps and drops."""
+    return store.compact(tables.stored_points(spark, folder), out_path or f"{job_folder(spark, 'compact_store')}/store")
+
+
 def pivot_points(spark: SparkSession, folder: str) -> DataFrame:
     """Current points as one row per series and time."""
     return points.pivot_points(tables.stored_points(spark, folder))

@@ -24,9 +24,29 @@ def write_points(point_rows: DataFrame, path: str, seq: Column | None = None) ->
     rows = point_rows if "seq" in point_rows.columns else point_rows.withColumn(
         "seq", seq if seq is not None else F.unix_micros(F.current_timestamp())
     )
-    rows.select(*STORE_COLUMNS, *[c for c in ("partition", "offset") if c in rows.columns]).write.mode(
-        "append"
-    ).partitionBy("date").parquet(path)
+    rows = rows.select(*STORE_COLUMNS, *[c for c in ("partition", "offset") if c in rows.columns])
+    by_date(rows).write.mode("append").partitionBy("date").parquet(path)
+
+
+def by_date(rows: DataFrame) -> DataFrame:
+    """Brings each date's rows together, so that a date gets few files; adaptive
+    execution splits dates that are too large for one task."""
+    return rows.hint("rebalance", F.col("date"))
+
+
+def compact(stored: DataFrame, path: str) -> DataFrame:
+    """Write the latest write of each point field to a new store at ``path``.
+
+    Returns date, writes (before), kept and dropped, also for dates that lose
+    nothing or everything."""
+    by_date(points.current_points(stored)).write.partitionBy("date").parquet(path)
+    kept = stored.sparkSession.read.schema(stored.schema).parquet(path)
+    counts = stored.groupBy("date").agg(F.count("*").alias("writes"), F.lit(0).cast("long").alias("kept")).union(
+        kept.groupBy("date").agg(F.lit(0).cast("long"), F.count("*"))
+    )
+    return counts.groupBy("date").agg(F.sum("writes").alias("writes"), F.sum("kept").alias("kept")).withColumn(
+        "dropped", F.col("writes") - F.col("kept")
+    )
 
 
 def read_points(spark: SparkSession, path: str) -> DataFrame:

@@ -4,8 +4,9 @@ Each micro-batch is validated; invalid messages go to a quarantine table, valid
 ones become point rows (three reading fields plus feature fields) and a
 metrics row records the batch.  Every output is appended as a committed
 attempt of its batch; readers see the latest committed attempt per batch, so a
-replayed batch supersedes its rows and never doubles them.  ``seq`` is the write order: the batch's processing clock
-in microseconds; later writes of a point field supersede earlier ones on read.
+replayed batch supersedes its rows and never doubles them.  ``seq`` is the
+write order: the id of the batch, which no clock can set back.  Later writes of a
+point field supersede earlier ones in :func:`current_store`.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from plantwatch.operators import ingest, points
 from plantwatch.schemas import METRICS_DDL, POINTS_DDL
 from plantwatch.sources.batch_tables import read_batches, write_batch
+from plantwatch.sources.store import by_date
 from plantwatch.streaming.detector import unique_stream
 
 
@@ -44,8 +46,8 @@ class PointWriter:
                 return
             bad = v.where(~F.col("valid")).select("partition", "offset", "arrival", "sensor_key", "payload", "reason")
             self._write(bad, self.quarantine_path, batch_id)
-            pts = points.message_points(v.where(F.col("valid")), clock).withColumn("seq", F.unix_micros(clock))
-            self._write(pts, self.store_path, batch_id, ("date",))
+            pts = points.message_points(v.where(F.col("valid")), clock).withColumn("seq", F.lit(batch_id).cast("long"))
+            self._write(by_date(pts), self.store_path, batch_id, ("date",))
             m = ingest.ingest_metrics(v, self.error_alarm_above).withColumn("written_at", clock)
             self._write(m, self.metrics_path, batch_id)
         finally:
@@ -76,6 +78,12 @@ def read_store(spark: SparkSession, store_path: str) -> DataFrame:
     return read_batches(spark, store_path, ddl=POINTS_DDL)
 
 
+def current_store(spark: SparkSession, store_path: str) -> DataFrame:
+    """The latest write of each point field; within a batch, that of the highest
+    partition and offset."""
+    return points.current_points(read_store(spark, store_path), ("seq", "partition", "offset"))
+
+
 def total_metrics(spark: SparkSession, metrics_path: str, error_alarm_above: int = 10) -> DataFrame:
     """Point-writer health over all batches written so far."""
     m = read_batches(spark, metrics_path, ddl=METRICS_DDL)

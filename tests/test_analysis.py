@@ -141,3 +141,16 @@ def test_hourly_correlation_matches_pandas(spark, sf001):
     paired = jobs.paired_series(spark, sf001, MICROS_PER_HOUR).collect()
     first, second = sorted(kept.columns)[:2]
     assert len(paired) == len(pd.DataFrame({"x": kept[first], "y": kept[second]}).dropna())
+
+
+def test_relationships_of_two_series(spark):
+    rows = [(hour, kind, float(mean)) for hour in range(3) for kind, mean in (("gas", hour), ("smoke", 10 - 2 * hour))]
+    kept = spark.createDataFrame(rows, "hour int, sensor_type string, mean double").selectExpr(
+        "timestamp_seconds(3600 * hour) as bucket", "sensor_type", "mean"
+    )
+    found = correlation.relationships(kept).collect()
+    assert sorted((r.type_a, r.type_b, r.buckets, round(r.corr, 9)) for r in found if r.section == "correlation") == [
+        ("gas", "gas", 3, 1.0), ("gas", "smoke", 3, -1.0), ("smoke", "gas", 3, -1.0), ("smoke", "smoke", 3, 1.0)
+    ]
+    assert sorted((r.a_mean, r.b_mean) for r in found if r.section == "pair") == [(0.0, 10.0), (1.0, 8.0), (2.0, 6.0)]
+    assert sum(r.section == "series" for r in found) == 6

@@ -8,6 +8,7 @@ from conftest import messages
 from pyspark.sql import functions as F
 
 from plantwatch.operators import ingest, points
+from plantwatch.streaming import store_writer
 
 # Made-up processed messages for the test.
 BASE = {"sensor_id": "T1", "sensor_type": "temperature", "value": "12.5", "unit": "C",
@@ -69,3 +70,12 @@ def test_store_round_trip_and_pruning(spark, tmp_path):
     plan = window._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "date" in plan
     assert window.count() == 3
+
+
+def test_current_store_keeps_the_later_batch(spark, tmp_path):
+    writer = store_writer.PointWriter(*(str(tmp_path / x) for x in ("store", "quarantine", "metrics")))
+    for batch, value in enumerate(("1.5", "2.5")):
+        writer(messages(spark, [dict(BASE, value=value)], topic="processed-sensor-data"), batch)
+    assert store_writer.read_store(spark, writer.store_path).where("field = 'value'").count() == 2
+    kept = store_writer.current_store(spark, writer.store_path).where("field = 'value'").collect()
+    assert [(r.value, r.seq) for r in kept] == [(2.5, 1)]
