@@ -174,24 +174,26 @@ def event_times(raw: DataFrame, as_of: Column | None = None) -> DataFrame:
     )
 
 
-def readings_from_decoded(d: DataFrame, dedupe: bool = True) -> DataFrame:
+def readings_from_decoded(d: DataFrame, dedupe: bool = True, columns: tuple[str, ...] = ()) -> DataFrame:
     """Canonical readings from decoded messages (see ``normalize_readings``).
 
-    ``dedupe=False`` is for streams whose copies were already dropped upstream
-    with a watermark, so no unbounded distinct state is kept."""
+    ``dedupe=False`` is for streams whose copies were already dropped upstream.
+    With ``columns``, only these and the message id are carried through the
+    shuffle that removes copies."""
     t = parse_event_time(F.col("event_time_text"))
     r = d.where(
         ~F.col("corrupt") & F.col("sensor_id").isNotNull() & F.col("sensor_type").isNotNull()
     ).withColumn("time", t).where(F.col("time").isNotNull())
-    if dedupe:
-        r = unique_messages(r)
-    return r.select(
-        "partition", "offset", "arrival", "time", "sensor_id", "sensor_type",
+    r = r.select(
+        *MESSAGE_ID, "arrival", "time", "sensor_id", "sensor_type",
         F.coalesce("location", F.lit("unknown")).alias("location"),
         F.when(~F.isnan("value"), F.col("value")).alias("value"),
         F.coalesce("unit", F.lit("")).alias("unit"),
         F.coalesce("is_anomaly", F.lit(False)).alias("is_anomaly"),
     )
+    kept = columns or tuple(c for c in r.columns if c not in MESSAGE_ID)
+    r = r.select(*MESSAGE_ID, *dict.fromkeys(c for c in kept if c not in MESSAGE_ID))
+    return (unique_messages(r) if dedupe else r).drop("topic")
 
 
 def normalize_stream(raw_unique: DataFrame) -> DataFrame:
@@ -199,16 +201,17 @@ def normalize_stream(raw_unique: DataFrame) -> DataFrame:
     return readings_from_decoded(decode_messages(raw_unique), dedupe=False).select(*READING_COLUMNS)
 
 
-def normalize_readings(raw: DataFrame) -> DataFrame:
+def normalize_readings(raw: DataFrame, columns: tuple[str, ...] = ()) -> DataFrame:
     """The canonical readings table every analysis reads.
 
     One row per non-corrupt message with a sensor id, a sensor type (both as
     given) and a valid event time.  Defaults: location 'unknown', unit '',
     is_anomaly false unless the payload holds JSON true; NaN values become null.
     Columns: partition, offset, arrival, time, sensor_id, sensor_type, location,
-    value, unit, is_anomaly.
+    value, unit, is_anomaly; with ``columns``, partition, offset and these only.
     """
-    return readings_from_decoded(decode_messages(raw)).select(*READING_COLUMNS)
+    r = readings_from_decoded(decode_messages(raw), columns=columns)
+    return r if columns else r.select(*READING_COLUMNS)
 
 
 def detector_rows(raw: DataFrame) -> DataFrame:
@@ -248,8 +251,14 @@ def validate_processed(raw: DataFrame, keep_payload: bool = False, dedupe: bool
 
 
 def validate_readings(raw: DataFrame) -> DataFrame:
-    """Point-writer check per processed message: partition, offset, valid, reason."""
-    return validate_processed(raw).select("partition", "offset", "valid", "reason")
+    """Point-writer check per processed message: partition, offset, valid, reason,
+    and the payload of invalid messages."""
+    reason = writer_reason()
+    checked = decode_messages(raw, keep_payload=True).select(
+        *MESSAGE_ID, reason.isNull().alias("valid"), reason.alias("reason"),
+        F.when(reason.isNotNull(), F.col("payload")).alias("payload"),
+    )
+    return unique_messages(checked).drop("topic")
 
 
 def ingest_metrics(validated: DataFrame, error_alarm_above: int = 10) -> DataFrame:

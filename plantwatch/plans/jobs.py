@@ -16,7 +16,7 @@ from plantwatch.operators import alerts as alert_ops
 from plantwatch.operators import analysis, clean, correlation, detect, distribution, features, ingest, points, report
 from plantwatch.schemas import POINT_TAGS, PROCESSED_TOPIC
 from plantwatch.sources import store, tables
-from plantwatch.session import job_folder, work_root
+from plantwatch.session import job_folder, job_table, work_root
 from plantwatch.sources.csv_export import CSV_OPTIONS, ExportReport, export_csv
 from plantwatch.sources.topics import read_topic as scan_topic
 from plantwatch.sources.topics import json_with_non_finite, keyed_json
@@ -44,9 +44,9 @@ def parse_event_time(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     return ingest.event_times(tables.raw_messages(spark, folder), _clock(as_of))
 
 
-def readings(spark: SparkSession, folder: str) -> DataFrame:
-    """The canonical readings of the raw topic."""
-    return ingest.normalize_readings(tables.raw_messages(spark, folder))
+def readings(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The canonical readings of the raw topic, with all columns or those needed."""
+    return ingest.normalize_readings(tables.raw_messages(spark, folder), columns)
 
 
 def normalize_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,18 +55,22 @@ def normalize_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw messages the detector cannot process, with payload and reason."""
-    return ingest.quarantine_messages(tables.raw_messages(spark, folder))
+    """Raw messages the detector cannot process, with payload and reason, set
+    aside in a table of their own."""
+    return job_table(ingest.quarantine_messages(tables.raw_messages(spark, folder)), "quarantine")
 
 
 def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined raw messages summarised per reason."""
-    return ingest.quarantine_report(quarantine_messages(spark, folder))
+    return ingest.quarantine_report(ingest.quarantine_messages(tables.raw_messages(spark, folder)))
 
 
 def validate_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Point-writer validation of every processed message."""
-    return ingest.validate_readings(tables.processed_messages(spark, folder))
+    """Point-writer validation of every processed message.
+
+    The verdicts are written as a table, in which invalid messages keep their payload."""
+    checked = job_table(ingest.validate_readings(tables.processed_messages(spark, folder)), "validated")
+    return checked.select("partition", "offset", "valid", "reason")
 
 
 def ingest_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,19 +167,20 @@ def alert_rate_by_location(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_keyed_json(spark: SparkSession, folder: str, processed_at=None) -> DataFrame:
-    """Enriched readings as keyed JSON messages for the processed topic."""
+    """Enriched readings as keyed JSON messages, written to a file topic and read back."""
     e = enrich_readings(spark, folder, processed_at).withColumnRenamed("event_time_text", "timestamp")
     fields = [
         "sensor_id", "sensor_type", "value", "unit", "timestamp", "is_anomaly", "location",
         "potential_anomaly", "threshold", "processed_at",
     ]
-    return e.select(
+    messages = e.select(
         "partition",
         "offset",
         F.lit(PROCESSED_TOPIC).alias("topic"),
         "sensor_key",
         json_with_non_finite(keyed_json(fields)).alias("json"),
     )
+    return job_table(messages, "processed_topic")
 
 
 # ---------------------------------------------------------------- analysis
@@ -193,37 +198,37 @@ def dataset_overview(spark: SparkSession, folder: str) -> DataFrame:
 
 def value_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Value statistics and exact quartiles per sensor type."""
-    return analysis.value_stats(readings(spark, folder))
+    return analysis.value_stats(readings(spark, folder, "sensor_type", "value"))
 
 
 def anomaly_rate(spark: SparkSession, folder: str, flag: str = "is_anomaly") -> DataFrame:
     """Labelled anomalies and their share of all readings."""
-    return analysis.anomaly_rate(readings(spark, folder), flag)
+    return analysis.anomaly_rate(readings(spark, folder, flag), flag)
 
 
 def anomalies_by_type(spark: SparkSession, folder: str, flag: str = "is_anomaly") -> DataFrame:
     """Anomalies per sensor type with their share of all anomalies."""
-    return analysis.anomalies_by_type(readings(spark, folder), flag)
+    return analysis.anomalies_by_type(readings(spark, folder, "sensor_type", flag), flag)
 
 
 def anomalies_by_location(spark: SparkSession, folder: str, flag: str = "is_anomaly") -> DataFrame:
     """Anomalies per location."""
-    return analysis.anomalies_by_location(readings(spark, folder), flag)
+    return analysis.anomalies_by_location(readings(spark, folder, "location", flag), flag)
 
 
 def anomalies_by_hour(spark: SparkSession, folder: str, flag: str = "is_anomaly") -> DataFrame:
     """Anomalies per UTC hour of day."""
-    return analysis.anomalies_by_hour(readings(spark, folder), flag)
+    return analysis.anomalies_by_hour(readings(spark, folder, "time", flag), flag)
 
 
 def anomaly_value_stats(spark: SparkSession, folder: str, flag: str = "is_anomaly") -> DataFrame:
     """Count, mean, max and min of anomalous values per type."""
-    return analysis.anomaly_value_stats(readings(spark, folder), flag)
+    return analysis.anomaly_value_stats(readings(spark, folder, "sensor_type", "value", flag), flag)
 
 
 def hourly_averages(spark: SparkSession, folder: str) -> DataFrame:
     """Mean value per UTC hour and sensor type."""
-    return analysis.hourly_averages(readings(spark, folder))
+    return analysis.hourly_averages(readings(spark, folder, "time", "sensor_type", "value"))
 
 
 def hourly_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -233,7 +238,7 @@ def hourly_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Mean, max and count per sensor type and UTC hour."""
-    return analysis.hourly_stats(readings(spark, folder))
+    return analysis.hourly_stats(readings(spark, folder, "time", "sensor_type", "value"))
 
 
 def peak_hour(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,12 +258,12 @@ def format_report_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def time_parts(spark: SparkSession, folder: str) -> DataFrame:
     """UTC hour and minute of every reading."""
-    return analysis.time_parts(readings(spark, folder)).select("partition", "offset", "time", "hour", "minute")
+    return analysis.time_parts(readings(spark, folder, "time")).select("partition", "offset", "time", "hour", "minute")
 
 
 def round_time(spark: SparkSession, folder: str) -> DataFrame:
     """Every reading's time rounded to the nearest second and minute."""
-    r = readings(spark, folder)
+    r = readings(spark, folder, "time")
     return r.select(
         "partition", "offset", "time",
         fn.round_time("time", fn.MICROS_PER_SECOND).alias("time_second"),
@@ -268,7 +273,7 @@ def round_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def quick_stats(spark: SparkSession, folder: str, flag: str = "is_anomaly") -> DataFrame:
     """Readings, time range and anomalies per type and overall."""
-    return analysis.quick_stats(readings(spark, folder), flag)
+    return analysis.quick_stats(readings(spark, folder, "time", "sensor_type", flag), flag)
 
 
 def sensor_activity(spark: SparkSession, folder: str, flag: str = "is_anomaly") -> DataFrame:
@@ -283,27 +288,27 @@ def series_with_anomalies(spark: SparkSession, folder: str, flag: str = "is_anom
 
 def value_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quartiles per sensor type."""
-    return analysis.value_quantiles_approx(readings(spark, folder))
+    return analysis.value_quantiles_approx(readings(spark, folder, "sensor_type", "value"))
 
 
 def distinct_sensors_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct sensors per day and type."""
-    return analysis.distinct_sensors_approx(readings(spark, folder))
+    return analysis.distinct_sensors_approx(readings(spark, folder, "time", "sensor_id", "sensor_type"))
 
 
 def histogram(spark: SparkSession, folder: str, bins: int = 30) -> DataFrame:
     """Equal-width histogram per sensor type."""
-    return distribution.histogram(materialized_readings(spark, folder), bins)
+    return distribution.histogram(materialized_readings(spark, folder, "sensor_type", "value"), bins)
 
 
 def box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Box-plot numbers per sensor type."""
-    return distribution.box_stats(materialized_readings(spark, folder))
+    return distribution.box_stats(materialized_readings(spark, folder, "sensor_type", "value"))
 
 
 def box_stats_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Box-plot numbers from approximate quartiles."""
-    return distribution.box_stats_approx(materialized_readings(spark, folder))
+    return distribution.box_stats_approx(materialized_readings(spark, folder, "sensor_type", "value"))
 
 
 def box_outliers(spark: SparkSession, folder: str) -> DataFrame:
@@ -315,7 +320,7 @@ def box_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def resample_by_type(spark: SparkSession, folder: str, width_us: int = fn.MICROS_PER_MINUTE) -> DataFrame:
     """Mean value per sensor type per nearest bucket."""
-    return correlation.resample_by_type(readings(spark, folder), width_us)
+    return correlation.resample_by_type(readings(spark, folder, "time", "sensor_type", "value"), width_us)
 
 
 def resample_wide(spark: SparkSession, folder: str, width_us: int = fn.MICROS_PER_MINUTE) -> DataFrame:
@@ -356,14 +361,23 @@ def dedup_rounded(spark: SparkSession, folder: str, width_us: int = fn.MICROS_PE
     return clean.dedup_rounded(readings(spark, folder), width_us)
 
 
-def clean_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned readings in export form, time-sorted."""
-    return clean.clean_export_rows(readings(spark, folder))
+def _export_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned readings in export form, time-sorted; computed once for the file and its report."""
+    work_root(spark)
+    return clean.clean_export_rows(readings(spark, folder)).checkpoint(eager=True)
+
+
+def clean_export(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Write the cleaned, time-sorted readings as CSV (to a new job folder by
+    default) and return the rows written."""
+    rows = _export_rows(spark, folder)
+    export_csv(rows, out_path or f"{job_folder(spark, 'clean_export')}/cleaned_csv")
+    return rows
 
 
 def run_clean_export(spark: SparkSession, folder: str, out_path: str) -> ExportReport:
     """Write the cleaned readings as CSV with a header and report the export."""
-    return export_csv(clean_export(spark, folder), out_path)
+    return export_csv(_export_rows(spark, folder), out_path)
 
 
 # ---------------------------------------------------------------- rolling features
@@ -499,11 +513,11 @@ def _materialized_messages(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.unique_messages(ingest.decode_messages(tables.raw_messages(spark, folder))).checkpoint(eager=True)
 
 
-def materialized_readings(spark: SparkSession, folder: str) -> DataFrame:
+def materialized_readings(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     """The readings, decoded once and checkpointed to the shared folder, for jobs
     that scan them several times."""
     work_root(spark)
-    return readings(spark, folder).checkpoint(eager=True)
+    return readings(spark, folder, *columns).checkpoint(eager=True)
 
 
 def eda_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,6 +63,13 @@ def job_folder(spark: SparkSession, name: str) -> str:
     return path
 
 
+def job_table(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a table of its own in a new job folder, and read back."""
+    path = f"{job_folder(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Broadcast ``df`` only when it holds at most ``max_rows`` rows.
 

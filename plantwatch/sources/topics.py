@@ -158,10 +158,3 @@ def json_with_non_finite(text):
     """JSON text with non-finite ``value`` numbers written as bare NaN/Infinity
     tokens, as the producer writes them, instead of strings."""
     return F.regexp_replace(text, r'"value":"(NaN|Infinity|-Infinity)"', '"value":$1')
-
-
-def to_keyed_json(df: DataFrame, topic: str | None, key_col: str, fields: list[str]) -> DataFrame:
-    """Serialise rows as keyed messages: ``topic``, ``key`` (text) and ``value``
-    (JSON object text of ``fields``)."""
-    topic_col = F.lit(topic) if topic is not None else F.col("topic")
-    return df.select(topic_col.alias("topic"), F.col(key_col).alias("key"), keyed_json(fields).alias("value"))

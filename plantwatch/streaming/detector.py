@@ -20,7 +20,7 @@ from plantwatch.schemas import ALERT_TOPIC, PROCESSED_TOPIC
 from plantwatch.sources.topics import json_with_non_finite, keyed_json
 
 ROUTED_FIELDS = [
-    "sensor_id", "sensor_type", "value", "unit", "timestamp", "is_anomaly", "location",
+    "sensor_id", "sensor_type", "value", "unit", "timestamp", "is_anomaly", "location", "machine_id", "features",
     "potential_anomaly", "threshold", "processed_at", "alert_level",
 ]
 
@@ -42,7 +42,7 @@ ROUTED_SCHEMA = T.StructType(
     [
         T.StructField("partition", T.IntegerType()),
         T.StructField("offset", T.LongType()),
-        T.StructField("arrival", T.TimestampType()),
+        T.StructField("timestamp", T.TimestampType()),
         T.StructField("key", T.StringType()),
         T.StructField("value", T.StringType()),
         T.StructField("sensor_id", T.StringType()),
@@ -70,12 +70,13 @@ def routed(raw: DataFrame, rules: DataFrame) -> DataFrame:
     """Processed and alert messages for every detector row of ``raw``.
 
     Each detector row gives one row on the processed topic, and one more on the
-    alert topic when it is an alert.  Columns: partition, offset, arrival, key
-    (input key text), value (JSON text with null thresholds written as null),
+    alert topic when it is an alert.  Columns: partition, offset, timestamp
+    (arrival of the input message), key (input key text), value (JSON text of the
+    input's fields and the verdict; null thresholds are written as null),
     sensor_id, sensor_type, reading, threshold, potential_anomaly,
     alert_level (null on processed rows), processed_at, topic.
     """
-    d = ingest.decode_messages(raw).where(ingest.quarantine_reason().isNull())
+    d = ingest.decode_messages(raw, processed=True).where(ingest.quarantine_reason().isNull())
     det = detect.enrich_readings(detect.detect_anomalies(d, rules))
     graded = det.withColumn("_level", F.when(F.col("potential_anomaly"), detect.alert_level()))
     dest = F.when(
@@ -87,7 +88,7 @@ def routed(raw: DataFrame, rules: DataFrame) -> DataFrame:
         .withColumnRenamed("event_time_text", "timestamp")
     )
     return out.select(
-        "partition", "offset", "arrival",
+        "partition", "offset", F.col("arrival").alias("timestamp"),
         F.col("sensor_key").alias("key"),
         json_with_non_finite(keyed_json(ROUTED_FIELDS)).alias("value"),
         "sensor_id", "sensor_type", F.col("value").alias("reading"), "threshold", "potential_anomaly",
