@@ -54,28 +54,55 @@ def _chance(seed: int) -> Column:
     return (F.pmod(F.xxhash64("id", "row", F.lit(seed)), F.lit(2**52)) + 0.5) / float(2**52)
 
 
-def _sampled(units: DataFrame) -> DataFrame:
+def _sampled(units: DataFrame, rooms: DataFrame) -> DataFrame:
     """The (source_number, id, row) of documents that are taken once more.
 
-    ``units`` has place (in the ranking, from 0 to 1), words, source_number,
-    wanted (words still missing in the source) and blocks (of the source).  Places are summed in blocks; the
-    block that reaches what is wanted is gone through one by one, and documents
-    too large for the rest are passed over."""
-    units = units.withColumn("block", F.floor(F.col("place") * F.col("blocks")))
-    so_far = Window.partitionBy("source_number").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    sums = units.groupBy("source_number", "block").agg(F.sum("words").alias("sum"), F.first("wanted").alias("wanted"))
-    sums = sums.withColumn("room", F.col("wanted") - F.coalesce(F.sum("sum").over(so_far), F.lit(0)))
-    units = units.drop("wanted").join(sums.where("room > 0"), ["source_number", "block"])
-    whole = units.where("sum <= room").select("source_number", "id", "row")
-    ranked = units.where("sum > room").groupBy("source_number", "block").agg(
-        F.first("room").alias("room"), F.array_sort(F.collect_list(F.struct("place", "id", "row", "words"))).alias("all")
-    )
-    fitting = F.expr("""
-        aggregate(all, named_struct('room', room, 'taken', slice(all, 1, 0)),
-                  (s, x) -> if(x.words <= s.room, named_struct('room', s.room - x.words, 'taken', concat(s.taken, array(x))), s),
-                  s -> s.taken)
-    """)
-    return whole.union(ranked.select("source_number", F.explode(fitting).alias("x")).select("source_number", "x.id", "x.row"))
+    ``units`` has source_number, id, row, words, place (in the ranking) and block
+    (of the places), ``rooms`` has source_number and room (words still missing in
+    the source).  Documents are taken by place, and those too large for the rest
+    are passed over.  Words are summed by blocks.  The blocks in which the sum
+    exceeds the room are gone through one by one; what is left of the room goes to
+    the blocks behind them, where only documents that fit count, until none does.
+    """
+    units = written(units, "units")
+    rooms = rooms.withColumn("after", F.lit(-1).cast("long"))
+    by_block = Window.partitionBy("source_number").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    by_group = Window.partitionBy("source_number").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
+    over = F.when((F.col("left") >= 0) & (F.col("sum") > F.col("left")), F.struct("begin", "end", "left"))
+    taken = units.select("source_number", "id", "row").limit(0)
+    while True:
+        sums = units.join(rooms, "source_number").where("block > after and words <= room").groupBy("source_number", "block").agg(
+            F.sum("words").alias("sum"), F.count("*").alias("n"), F.first("room").alias("room"), F.first("after").alias("after")
+        )
+        # Blocks of which little is left are gone through together.
+        sums = sums.withColumn("group", F.floor(F.coalesce(F.sum("n").over(by_block), F.lit(0)) / RANKED_TOGETHER))
+        groups = sums.groupBy("source_number", "group").agg(
+            F.sum("sum").alias("sum"), F.min("block").alias("begin"), F.max("block").alias("end"),
+            F.first("room").alias("room"), F.first("after").alias("after"),
+        ).withColumn("left", F.col("room") - F.coalesce(F.sum("sum").over(by_group), F.lit(0)))
+        spans = written(
+            groups.groupBy("source_number").agg(
+                F.first("room").alias("room"), F.first("after").alias("after"), F.max(over).alias("over")
+            ),
+            "spans",
+        )
+        open_units = units.join(spans, "source_number").where("block > after and words <= room")
+        whole = open_units.where("over is null or block < over.begin")
+        taken = taken.union(whole.select("source_number", "id", "row"))
+        if spans.where("over is not null").isEmpty():
+            return taken
+        ranked = open_units.where("block between over.begin and over.end").groupBy("source_number").agg(
+            F.first("over").alias("over"), F.array_sort(F.collect_list(F.struct("place", "id", "row", "words"))).alias("all")
+        )
+        fitted = F.expr("""
+            aggregate(all, named_struct('room', over.left, 'taken', slice(all, 1, 0)),
+                      (s, x) -> if(x.words <= s.room, named_struct('room', s.room - x.words, 'taken', concat(s.taken, array(x))), s))
+        """)
+        ranked = written(ranked.select("source_number", F.col("over.end").alias("after"), fitted.alias("fitted")), "ranked")
+        one_by_one = ranked.select("source_number", F.explode("fitted.taken").alias("x"))
+        taken = taken.union(one_by_one.select("source_number", "x.id", "x.row"))
+        # Without the taken documents this is small, so the next join leaves the units in place.
+        rooms = written(ranked.select("source_number", F.col("fitted.room").alias("room"), "after"), "rooms")
 
 
 def mix_sources(
@@ -111,15 +138,16 @@ def mix_sources(
 
     units = placed.where("size > 0 and part > 0").groupBy("source_number", "id", "row").agg(
         F.sum("size").alias("words"), F.first("size").alias("size"), F.first("part").alias("part"),
-        (F.first("part") * F.first("source_size")).alias("wanted"), F.first("blocks").alias("blocks"),
+        F.first("blocks").alias("blocks"),
     )
     within = lambda p: F.least(F.greatest(p, F.lit(1e-9)), F.lit(1 - 1e-9))
     odds = lambda p: within(p) / (1 - within(p))
     inclusion = F.col("part") * F.least(F.lit(1.0), F.col("size") / FULL_CHANCE_WORDS)
     rank = odds(_chance(seed)) / odds(inclusion)
     scaled = rank * odds(F.col("part"))  # near the odds of an even place, so blocks have like sizes
-    units = units.withColumn("place", scaled / (1 + scaled))
-    extra = _sampled(units.select("source_number", "id", "row", "place", "words", "wanted", "blocks")).select(
+    units = units.withColumn("place", scaled / (1 + scaled)).withColumn("block", F.floor(F.col("place") * F.col("blocks")))
+    rooms = targets.where("part > 0").select("source_number", (F.col("part") * F.col("source_size")).alias("room"))
+    extra = _sampled(units.select("source_number", "id", "row", "place", "words", "block"), rooms).select(
         F.col("source_number").alias("extra_source"), F.col("id").alias("extra_id"), F.col("row").alias("extra_row"),
         F.lit(1).alias("extra"),
     )

@@ -129,6 +129,15 @@ def test_mix_comes_near_its_targets(docs, rows):
     assert take_copies(docs, mix_sources(docs)).count() == sum(r.copies for r in mix)
 
 
+def test_mix_fills_a_source_around_huge_documents(spark):
+    parts = [("a", 6000, 24), ("a", 5, 80_000), ("b", 1000, 300)]  # 844,000 words in all
+    docs = spark.createDataFrame([(10_000 * n + k, s, "w " * n) for s, many, n in parts for k in range(many)], "doc_id long, source string, text string")
+    mix = mix_sources(docs, weights=(70.0, 774.0)).where("source = 'a'")
+    taken, target = mix.selectExpr("sum(size * copies)", "max(target)").first()
+    assert target == pytest.approx(70_000)
+    assert target - 24 < taken <= target + 1e-6
+
+
 def test_tokenizers_give_the_ids_of_the_library():
     texts = [t or "" for _, t in ODD] + [
         "  a  b \n\n c ", "it 's  x's <|endoftext|>", "İK ΑΣ Å", "\0 a \0b", "a\n\nb\nc", "x　y  z", "don't, won't. 12,5", "é ́a",
