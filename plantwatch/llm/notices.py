@@ -4,7 +4,8 @@ Every pair of neighbouring words of a text is joined, by its hash, to the places
 where known notices have that pair.  A pair votes for the diagonal "place in the
 text minus place in the notice".  An exact copy gives all its votes to one
 diagonal.  A copy with words added or left out spreads them over diagonals close
-to each other, which are merged.  Only built-in functions of Spark run here.
+to each other, which are merged.  Where notices overlap, as those of one family of
+licenses do, the best match gives the label.  Only built-in functions of Spark run here.
 """
 
 from __future__ import annotations
@@ -31,9 +32,37 @@ NOTICES = (
     ("mit", "released under the mit license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     ("mpl", "subject to the terms of the mozilla public license v 2 0"),
+    ("agpl", "this work is licensed under the gnu affero general public license version 3"),
+    ("agpl", "the gnu affero general public license as published by the free software foundation"),
+    ("boost", "distributed under the boost software license version 1 0"),
+    ("cc0", "the author has waived all copyright and related or neighboring rights to this work"),
+    ("epl", "made available under the terms of the eclipse public license"),
+    ("gpl", "the gnu general public license as published by the free software foundation"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("lgpl", "this work is licensed under the gnu lesser general public license version 3"),
+    ("lgpl", "the gnu lesser general public license as published by the free software foundation"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("zlib", "in no event will the authors be held liable for any damages arising from the use of this software"),
+    ("cc-by", "licensed under cc by 4 0"),
+    ("cc-by-nc-nd", "licensed under cc by nc nd 4 0"),
+    ("cc-by-nc-sa", "licensed under cc by nc sa 4 0"),
+    ("cc-by-nd", "licensed under cc by nd 4 0"),
+    ("cc-by", "licensed under a creative commons attribution 3 0 unported license"),
+    *(
+        (label, f"licensed under a creative commons attribution {terms} license")
+        for label, names in (
+            ("cc-by-nc", ("noncommercial", "noncommercial")),
+            ("cc-by-nc-nd", ("noncommercial noderivatives", "noncommercial noderivs")),
+            ("cc-by-nc-sa", ("noncommercial sharealike", "noncommercial sharealike")),
+            ("cc-by-nd", ("noderivatives", "noderivs")),
+            ("cc-by-sa", ("sharealike", "sharealike")),
+        )
+        for terms in (f"{names[0]} 4 0 international", f"{names[1]} 3 0 unported")
+    ),
 )
 LEAST_SHARE = 0.75  # of a notice's word pairs
 DRIFT = 3  # words that may be added or missing within a copy
+PART = 63  # word pairs whose votes one long holds
 
 
 def _words(text: Column) -> Column:
@@ -50,10 +79,10 @@ def _pairs(words: str) -> Column:
 
 
 def notice_pairs(spark: SparkSession, phrases=PHRASES, notices=NOTICES) -> DataFrame:
-    """(hash, notice, label, exact, pairs, at) for each word pair of each notice of 2 to 64 words."""
+    """(hash, notice, label, exact, pairs, at) for each word pair of each notice of 2 words or more."""
     rows = [(label, text, exact) for exact, group in ((True, phrases), (False, notices)) for label, text in group]
-    if any(not 2 <= len(text.split()) <= 64 for _, text, _ in rows):
-        raise ValueError("a notice has 2 to 64 words")
+    if any(len(text.split()) < 2 for _, text, _ in rows):
+        raise ValueError("a notice has at least 2 words")
     listed = F.array(*(
         F.struct(F.lit(k).alias("notice"), F.lit(label).alias("label"), F.lit(exact).alias("exact"), F.lit(text).alias("text"))
         for k, (label, text, exact) in enumerate(rows)
@@ -62,14 +91,36 @@ def notice_pairs(spark: SparkSession, phrases=PHRASES, notices=NOTICES) -> DataF
     return table.select("notice", "label", "exact", (F.size("words") - 1).alias("pairs"), F.posexplode(_pairs("words")).alias("at", "hash"))
 
 
+def _with_best(found: DataFrame) -> DataFrame:
+    """``found`` with best: whether no better match overlaps the place.
+
+    Notices go before phrases, then the higher score and the longer notice.  Places
+    are taken in that order, each unless it overlaps one taken before."""
+    by_place = Window.partitionBy("id", "row").orderBy("first_word", "last_word", "notice")
+    reached = F.max("last_word").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
+    found = found.withColumn("apart", F.coalesce(F.col("first_word") > reached, F.lit(True)).cast("int"))
+    found = found.withColumn("cluster", F.sum("apart").over(by_place.rowsBetween(Window.unboundedPreceding, 0)))
+    match = F.struct(
+        "exact", (-F.col("score")).alias("less"), (-F.col("pairs")).alias("shorter"), "notice", "first_word", "last_word", "label", "score"
+    )
+    clusters = found.groupBy("id", "row", "cluster").agg(F.array_sort(F.collect_list(match)).alias("all"))
+    best = F.expr("""
+        aggregate(all, slice(all, 1, 0), (s, x) ->
+            if(exists(s, y -> x.first_word <= y.last_word and y.first_word <= x.last_word), s, concat(s, array(x))))
+    """)
+    each = clusters.withColumn("taken", best).select("id", "row", "taken", F.explode("all").alias("x"))
+    return each.select("id", "row", "x.*", F.array_contains("taken", F.col("x")).alias("best"))
+
+
 def find_notices(
     docs: DataFrame, phrases=PHRASES, notices=NOTICES, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Every place where a text has a notice.
 
     Columns: the id, row (a hash of the text), label, exact, first_word (counted
-    from 0), n_words of the span and score (the share of the notice's word pairs
-    found).  Phrases need all of them on one diagonal.
+    from 0), n_words of the span, score (the share of the notice's word pairs
+    found) and best (whether no better match overlaps the span).  Phrases need all
+    of their pairs on one diagonal.
     """
     known = notice_pairs(docs.sparkSession, phrases, notices)
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -78,22 +129,29 @@ def find_notices(
     # A pair for each two words of the notices: small whatever the documents are.
     votes = pairs.join(F.broadcast(known), "hash").withColumn("diagonal", F.col("place") - F.col("at"))
     # Which pairs voted is kept as bits, so repeated rows change nothing.
-    seen = F.bit_or(F.expr("shiftleft(1L, at)"))
-    found = votes.groupBy("id", "row", "notice", "label", "exact", "pairs", "diagonal").agg(seen.alias("own"))
+    parts = range((max(len(text.split()) for _, text in (*phrases, *notices)) - 2) // PART + 1)
+    seen = (F.bit_or(F.expr(f"if(at div {PART} = {k}, shiftleft(1L, at % {PART}), 0L)")).alias(f"own{k}") for k in parts)
+    found = votes.groupBy("id", "row", "notice", "label", "exact", "pairs", "diagonal").agg(*seen)
 
     line = Window.partitionBy("id", "row", "notice").orderBy("diagonal")
-    merged = found.withColumn("near", F.bit_or("own").over(line.rangeBetween(0, DRIFT)))
-    merged = merged.withColumn("bits", F.when(F.col("exact"), F.col("own")).otherwise(F.col("near")))
-    merged = merged.withColumn("score", F.bit_count("bits") / F.col("pairs"))
+    near = lambda k: F.bit_or(f"own{k}").over(line.rangeBetween(0, DRIFT))
+    merged = found.select("*", *(near(k).alias(f"near{k}") for k in parts))
+    merged = merged.select("*", *(F.when(F.col("exact"), F.col(f"own{k}")).otherwise(F.col(f"near{k}")).alias(f"bits{k}") for k in parts))
+    merged = merged.withColumn("score", sum(F.bit_count(f"bits{k}") for k in parts) / F.col("pairs"))
     good = merged.where(F.col("score") >= F.when(F.col("exact"), 1.0).otherwise(LEAST_SHARE))
     # A copy that several neighbouring diagonals report counts once.
     before = F.count("*").over(line.rangeBetween(-DRIFT, -1))
     good = good.withColumn("before", before).where("exact or before = 0")
-    lowest = F.expr("bit_count((bits & -bits) - 1)")
-    highest = F.floor(F.log2(F.col("bits").cast("double")) + 1e-12)
-    return good.select(
-        F.col("id").alias(id_col), "row", "label", "exact", (F.col("diagonal") + lowest).cast("long").alias("first_word"),
-        (highest - lowest + 2).alias("n_words"), "score",
+    place = lambda k, bit: F.when(F.col(f"bits{k}") != 0, k * PART + F.expr(bit))
+    lowest = F.coalesce(*(place(k, f"bit_count((bits{k} & -bits{k}) - 1)") for k in parts))
+    highest = F.coalesce(*(place(k, f"length(bin(bits{k})) - 1") for k in reversed(parts)))
+    spans = good.select(
+        "id", "row", "notice", "label", "exact", "pairs", "score", (F.col("diagonal") + lowest).cast("long").alias("first_word"),
+        (F.col("diagonal") + highest + 1).cast("long").alias("last_word"),
+    )
+    return _with_best(spans).select(
+        F.col("id").alias(id_col), "row", "label", "exact", "first_word",
+        (F.col("last_word") - F.col("first_word") + 1).alias("n_words"), "score", "best",
     )
 
 
@@ -102,7 +160,7 @@ def scan_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Returns a row for each row of ``docs``: the id, n_words, n_base (places of
     the exact phrases), first_word and last_word (the smallest and largest start
-    of these), base_labels, labels (those of all notices), score (the best).
+    of these), base_labels, labels (those of the best match at each place), score (the best).
     Without a notice the labels are empty and the score is 0.  A null text is empty.
     """
     exact = F.col("exact")
@@ -112,7 +170,7 @@ def scan_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.min(F.when(exact, F.col("first_word"))).alias("first_word"),
         F.max(F.when(exact, F.col("first_word"))).alias("last_word"),
         joined(F.collect_set(F.when(exact, F.col("label")))).alias("base_labels"),
-        joined(F.collect_set("label")).alias("labels"),
+        joined(F.collect_set(F.when(F.col("best"), F.col("label")))).alias("labels"),
         F.max("score").alias("score"),
     )
     text = F.coalesce(F.col(text_col), F.lit(""))

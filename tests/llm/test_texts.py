@@ -18,7 +18,7 @@ from plantwatch.llm.chat import INSERT, MERGE, MERGE_OTHER, RELABEL, format_chat
 from plantwatch.llm.components import components
 from plantwatch.llm.mixing import mix_sources, take_copies
 from plantwatch.llm.near_duplicates import near_duplicates
-from plantwatch.llm.notices import scan_notices
+from plantwatch.llm.notices import find_notices, scan_notices
 from plantwatch.llm.packing import pack_documents
 from plantwatch.llm.repeats import cut_repeats, remove_repeats
 from plantwatch.llm.token_files import TokenFile, read_token_files, write_token_files
@@ -115,6 +115,29 @@ def test_notices(spark):
     assert got[8][:5] == (4, 0, None, None, "")
 
 
+def test_the_best_notice_gives_the_label(spark):
+    cc = "This work is licensed under a Creative Commons Attribution"
+    texts = {
+        f"{cc} 4.0 International License.": "cc-by",
+        f"{cc}-NonCommercial-NoDerivatives 4.0 International License.": "cc-by-nc-nd",
+        f"{cc}-ShareAlike 4.0 International License. All rights reserved": "cc-by-sa,reserved",
+        f"{cc}-NonCommercial-ShareAlike 3.0 Unported License.": "cc-by-nc-sa",
+        "Licensed under CC BY-NC-SA 4.0": "cc-by-nc-sa",
+        "This work is licensed under the GNU Lesser General Public License, version 3": "lgpl",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": "isc",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.labels for r in scan_notices(docs).orderBy("doc_id").collect()] == list(texts.values())
+
+
+def test_notices_of_any_length(spark):
+    words = [f"w{k}" for k in range(200)]
+    docs = spark.createDataFrame([(1, " ".join(["x", *words[:90], "new", *words[91:], "y"])), (2, " ".join(words[:100]))], "doc_id long, text string")
+    (found,) = find_notices(docs, notices=(("long", " ".join(words)),)).collect()
+    assert (found.doc_id, found.label, found.first_word, found.n_words) == (1, "long", 1, 200)
+    assert found.score == pytest.approx(197 / 199)
+
+
 def test_mix_comes_near_its_targets(docs, rows):
     mix = mix_sources(docs).collect()
     assert sorted(map(tuple, mix), key=repr) == sorted(map(tuple, mix_sources(docs).collect()), key=repr)
