@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plantwatch.llm.frames import documents, written
 from plantwatch.llm.mixing import mix_sources, take_copies
@@ -24,11 +25,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return without_toxic(docs, toxicity_model(spark, docs, folder))
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with text_number: the id, or a number of its own for each further text under one id."""
+    row = F.xxhash64(F.coalesce(F.col("text"), F.lit("")))
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").alias("shared_id"), row.alias("row")).groupBy("shared_id")
+    shared = texts.agg(F.min("row").alias("first_row"), F.max("row").alias("last_row")).where("first_row <> last_row")
+    # Few ids have several texts, so this is small and leaves the documents in place.
+    shared = written(shared.select("shared_id", "first_row"), "shared_ids")
+    own = F.lit(2**62) + F.pmod(F.xxhash64("doc_id", row), F.lit(2**62))
+    number = F.when(row != F.col("first_row"), own).otherwise(F.col("doc_id"))
+    return docs.join(shared, F.col("doc_id") == F.col("shared_id"), "left").select(*docs.columns, number.alias("text_number"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each group that shares 80% of its five-word shingles."""
-    groups = near_duplicates(docs, shingle=5, percent=80)
-    extra = groups.where("not kept").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(extra, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    """Keeps one document of each group that shares 80% of its five-word shingles.
+
+    Rows equal in id and text count as one document; different texts under one id
+    are judged each by itself.  Rows without an id all stay."""
+    numbered = _numbered(docs)
+    groups = near_duplicates(numbered, id_col="text_number", shingle=5, percent=80)
+    extra = groups.where("not kept").select("text_number").distinct()
+    named = numbered.where("doc_id is not null").join(extra, "text_number", "left_anti").dropDuplicates(["text_number"])
     return named.select(docs.columns).union(docs.where("doc_id is null"))
 
 

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_near_duplicates
 from plantwatch.llm import toxicity
 from plantwatch.llm.chat import INSERT, MERGE, MERGE_OTHER, RELABEL, format_chats, repair
 from plantwatch.llm.components import components
@@ -76,6 +77,13 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     assert sum(r.kept is False for r in got) > 10
 
 
+def test_different_texts_under_one_id_are_judged_each_by_itself(spark):
+    a, b, c, d = (" ".join(f"{x}{k}" for k in range(100)) for x in "abcd")
+    rows = [(1, a), (2, b), (2, a + " more"), (2, b), (3, c), (3, d), (None, a)]
+    kept = drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted([(1, a), (2, b), (3, c), (3, d), (None, a)], key=repr)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(1, 60)] + [(100, 99)], "a long, b long")
     assert {r.id: r.component for r in components(links).collect()} == {**{k: 1 for k in range(1, 61)}, 99: 99, 100: 99}
