@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from plantwatch.llm.chat import format_chats
 from plantwatch.llm.frames import documents
+from plantwatch.llm.main_text import extract_main_text
 from plantwatch.llm.mixing import mix_sources
 from plantwatch.llm.near_duplicates import near_duplicates
 from plantwatch.llm.nearest import nearest_vectors
@@ -92,3 +93,8 @@ def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85% of their three-word shingles."""
     return near_duplicates(documents(spark, folder), shingle=3, percent=85)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_main_text(_table(spark, folder, "pages"))
