@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantwatch.llm.chat import format_chats
+from plantwatch.llm.divergence import source_divergence
 from plantwatch.llm.frames import documents
 from plantwatch.llm.main_text import extract_main_text
 from plantwatch.llm.mixing import mix_sources
@@ -98,3 +99,8 @@ def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page."""
     return extract_main_text(_table(spark, folder, "pages"))
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that set each one apart."""
+    return source_divergence(documents(spark, folder), least=10, top=10)
