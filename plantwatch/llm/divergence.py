@@ -236,5 +236,6 @@ def source_divergence(docs: DataFrame, least: int = 10, top: int = 10) -> DataFr
     best = best.withColumn("rank", F.row_number().over(by_value)).where(F.col("rank") <= top)
     names = ranges.select("lang", "begin", F.posexplode("terms").alias("place", "item"))
     names = names.select("lang", (F.col("begin") + F.col("place")).alias("number"), "item")
-    best = names.join(best, ["lang", "number"]).select("lang", "source", F.lit("term").alias("part"), "item", "value", "rank")
+    # A few terms for each source are far fewer than the vocabulary, which stays where it is.
+    best = names.join(bounded_broadcast(written(best, "best_terms")), ["lang", "number"]).select("lang", "source", F.lit("term").alias("part"), "item", "value", "rank")
     return pairs.union(best)
