@@ -49,8 +49,8 @@ def decode_messages(df: DataFrame, processed: bool = False, keep_payload: bool =
     Output columns: topic, partition, offset, arrival, sensor_key, corrupt,
     sensor_id, sensor_type, value, value_present, value_finite, unit,
     event_time_text, is_anomaly, location, machine_id.  With ``processed`` also
-    potential_anomaly (JSON true only), threshold, processed_at and features
-    (VARIANT, only when it is a JSON object).  ``corrupt`` marks a null payload or
+    potential_anomaly (JSON true only), threshold, processed_at, alert_level and
+    features (VARIANT, only when it is a JSON object).  ``corrupt`` marks a null payload or
     one that is not a JSON object; all fields are null then.  String fields are
     null unless the JSON value is a string; ``value`` is a JSON number (NaN kept)
     or text holding a plain decimal number; ``is_anomaly`` is the JSON boolean.
@@ -91,6 +91,7 @@ def decode_messages(df: DataFrame, processed: bool = False, keep_payload: bool =
             number_field(f("threshold")).alias("threshold"),
             number_field(f("processed_at")).alias("processed_at"),
             F.when(json_type(feats).startswith("OBJECT"), feats).alias("features"),
+            string_field(f("alert_level")).alias("alert_level"),
         ]
     # The decoded fields come out of a generator: filters on them cannot be
     # pushed below it, so each payload is parsed once per row rather than once

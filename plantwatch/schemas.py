@@ -33,6 +33,7 @@ PAYLOAD_FIELDS = (
     "threshold",
     "processed_at",
     "features",
+    "alert_level",
 )
 
 CORRUPT_COLUMN = "_corrupt_record"
@@ -69,6 +70,7 @@ MIN_FEATURE_ROWS = 3
 RAW_TOPIC = "raw-sensor-data"
 PROCESSED_TOPIC = "processed-sensor-data"
 ALERT_TOPIC = "anomaly-alerts"
+REJECTED_TOPIC = "rejected-sensor-data"
 FEATURE_TOPIC = "sensor-features"
 
 POINT_MEASUREMENT = "sensor_measurement"
@@ -123,11 +125,22 @@ CYCLE_SUMMARY_DDL = (
     "anomalies bigint"
 )
 CYCLE_HISTOGRAM_DDL = "cycle_start timestamp, sensor_type string, bin int, lower double, upper double, count bigint"
-METRICS_DDL = (
-    "written bigint, errors bigint, last_write timestamp, anomalous_written bigint, error_alarm boolean, "
-    "written_at timestamp"
+METRICS_DDL = "written bigint, errors bigint, last_write timestamp, anomalous_written bigint, error_alarm boolean"
+REJECTED_DDL = "partition int, offset bigint, arrival timestamp, sensor_key string, payload string, reason string"
+ROUTED_DDL = (
+    "partition int, offset bigint, timestamp timestamp, key string, value string, sensor_id string, sensor_type string, "
+    "reading double, threshold double, potential_anomaly boolean, alert_level string, processed_at double, reason string, "
+    "topic string"
 )
-NOTIFICATION_DDL = (
-    "partition int, offset bigint, sensor_type string, location string, value double, unit string, "
-    "alert_level string, event_time_text string, message string"
+NOTIFICATION_COLUMNS = (
+    "partition", "offset", "sensor_type", "location", "value", "unit", "alert_level", "event_time_text", "message"
+)
+FEED_DDL = (
+    "partition int, offset bigint, sensor_key string, sensor_type string, location string, value double, unit string, "
+    "alert_level string, event_time_text string, message string, payload string, reason string, broken boolean"
+)
+FEATURES_DDL = (
+    "partition int, offset bigint, sensor_id string, time timestamp, value double, n int, mean double, min double, max double, "
+    "range double, std double, variance double, rate_of_change double, moving_avg_5 double, above_moving_avg boolean, "
+    "window_complete boolean"
 )

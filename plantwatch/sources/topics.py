@@ -7,6 +7,7 @@ layout (``key``, ``value``, ``topic``, ``partition``, ``offset``, ``timestamp``,
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantwatch.schemas import MESSAGE_SCHEMA
+from plantwatch.sources.batches import path_exists
 
 
 def _file_source(path: str) -> tuple[str, str | None]:
@@ -74,29 +76,32 @@ def read_messages_stream(
     path: str | None = None,
     *,
     kafka_options: dict | None = None,
-    starting_offsets: str | dict = "earliest",
+    starting_offsets: str | dict | dt.datetime = "earliest",
     position_path: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Streaming scan of a topic.
 
     The stream starts at 'earliest', at 'latest' (only messages that come after
-    the first start) or at a ``{partition: first_offset}`` mapping.  For files,
-    'latest' is turned into offsets once and saved at ``position_path``, so a
-    restart goes on from the same position.
+    the first start), at an instant or at a ``{partition: first_offset}`` mapping.
+    For files, 'latest' and instants are turned into offsets once and saved at
+    ``position_path``, so a restart goes on from the same position.
 
     With ``kafka_options`` (``kafka.bootstrap.servers``, ``subscribe`` ...) the
-    Kafka source is used and ``starting_offsets`` is passed through.  Otherwise
-    ``path`` names Parquet files in Kafka's layout, read with the declared
-    schema; a path to a single file is read through a file-name filter.
+    Kafka source is used and finds the position itself; a mapping must name every
+    partition then.  Otherwise ``path`` names Parquet files in Kafka's layout, read with
+    the declared schema; a path to a single file is read through a file-name filter.
     """
     if kafka_options:
-        if isinstance(starting_offsets, dict):  # for the one topic subscribed to; -2 is the earliest
-            starting_offsets = json.dumps({kafka_options["subscribe"]: {str(k): v for k, v in starting_offsets.items()}})
-        reader = spark.readStream.format("kafka").option("startingOffsets", starting_offsets)
-        for k, v in kafka_options.items():
-            reader = reader.option(k, v)
-        return reader.load()
+        reader = spark.readStream.format("kafka")
+        if isinstance(starting_offsets, dt.datetime):  # partitions without a message from then on start at their end
+            reader = reader.option("startingTimestamp", str(int(_utc(starting_offsets).timestamp() * 1000)))
+            reader = reader.option("startingOffsetsByTimestampStrategy", "latest")
+        else:
+            if isinstance(starting_offsets, dict):  # for the one topic subscribed to
+                starting_offsets = json.dumps({kafka_options["subscribe"]: {str(k): v for k, v in starting_offsets.items()}})
+            reader = reader.option("startingOffsets", starting_offsets)
+        return reader.options(**kafka_options).load()
     if path is None:
         raise ValueError("a path or Kafka options are required")
     folder, name = _file_source(path)
@@ -105,22 +110,42 @@ def read_messages_stream(
         reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if starting_offsets == "latest":
-        starting_offsets = _latest_offsets(spark, path, position_path)
+    if starting_offsets == "latest" or isinstance(starting_offsets, dt.datetime):
+        starting_offsets = start_positions(spark, path, starting_offsets, position_path)
     return _apply_start(reader.parquet(folder), starting_offsets)
 
 
-def _latest_offsets(spark: SparkSession, path: str, position_path: str | None) -> dict[int, int]:
-    """The first offset of each partition that isn't there yet, as saved by the first start."""
-    if position_path:
-        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{position_path}/_SUCCESS")
-        if place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place):
-            return {r["partition"]: r["next"] for r in spark.read.parquet(position_path).collect()}
+def _utc(instant: dt.datetime) -> dt.datetime:
+    """Times without a zone are in UTC."""
+    return instant if instant.tzinfo else instant.replace(tzinfo=dt.timezone.utc)
+
+
+def start_positions(
+    spark: SparkSession, path: str, start: str | dict | dt.datetime, position_path: str | None = None
+) -> dict[int, int]:
+    """The offset at which each partition of a topic kept as files starts.
+
+    'earliest' is the first message there, 'latest' the one after the last.  An
+    instant means the smallest offset that arrived at or after it, or the end of a
+    partition that has none.  Partitions that a mapping leaves out start at the
+    earliest.  The first call saves its answer at ``position_path``, and later calls
+    return that, whatever has been added since."""
+    if position_path and path_exists(spark, f"{position_path}/_SUCCESS"):
+        return {r["partition"]: r["first"] for r in spark.read.parquet(position_path).collect()}
+    end = F.max("offset") + 1
+    first = F.min("offset")
+    if isinstance(start, dt.datetime):
+        since = F.timestamp_micros(F.lit(round(_utc(start).timestamp() * 1_000_000)))
+        first = F.coalesce(F.min(F.when(F.col("timestamp") >= since, F.col("offset"))), end)
+    elif start == "latest":
+        first = end
     messages = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
     # One row for each partition of the topic.
-    found = {r[0]: r[1] for r in messages.groupBy("partition").agg(F.max("offset") + 1).collect()}
+    found = {r[0]: r[1] for r in messages.groupBy("partition").agg(first).collect()}
+    if isinstance(start, dict):
+        found |= start
     if position_path:
-        spark.createDataFrame(list(found.items()), "partition int, next bigint").write.mode("overwrite").parquet(position_path)
+        spark.createDataFrame(list(found.items()), "partition int, first bigint").write.mode("overwrite").parquet(position_path)
     return found
 
 

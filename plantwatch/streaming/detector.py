@@ -1,60 +1,24 @@
 """Streaming detector and alert notifier.
 
-The detector reads the raw topic, drops replayed copies of a message, sets
-aside messages it cannot process and routes every other reading to the
-processed stream and each alert also to the alert stream.  Both outputs are
-file sinks (or Kafka), whose commit log makes every message's rows appear
-exactly once across restarts; a notifier reading the alert folder as a stream
-sees committed batches only.
+The detector reads the raw topic and drops replayed copies of a message.  It
+routes every reading to the processed topic, each alert also to the alert topic, and
+messages that it cannot process to the rejected topic.  One query writes all
+of them to a file sink (or Kafka), whose commit log makes every message's rows
+appear exactly once across restarts; streams that read the folder see committed
+batches only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from plantwatch.operators import detect, ingest
-from plantwatch.schemas import ALERT_TOPIC, PROCESSED_TOPIC
+from plantwatch.schemas import ALERT_TOPIC, FEED_DDL, PROCESSED_TOPIC, REJECTED_TOPIC, ROUTED_DDL
 from plantwatch.sources.topics import json_with_non_finite, keyed_json
 
-ROUTED_FIELDS = [
-    "sensor_id", "sensor_type", "value", "unit", "timestamp", "is_anomaly", "location", "machine_id", "features",
-    "potential_anomaly", "threshold", "processed_at", "alert_level",
-]
-
-# Declared schema of an alert message's JSON value.
-ALERT_VALUE_SCHEMA = T.StructType(
-    [
-        T.StructField("sensor_id", T.StringType()),
-        T.StructField("sensor_type", T.StringType()),
-        T.StructField("value", T.DoubleType()),
-        T.StructField("unit", T.StringType()),
-        T.StructField("timestamp", T.StringType()),
-        T.StructField("location", T.StringType()),
-        T.StructField("threshold", T.DoubleType()),
-        T.StructField("alert_level", T.StringType()),
-    ]
-)
-
-ROUTED_SCHEMA = T.StructType(
-    [
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("timestamp", T.TimestampType()),
-        T.StructField("key", T.StringType()),
-        T.StructField("value", T.StringType()),
-        T.StructField("sensor_id", T.StringType()),
-        T.StructField("sensor_type", T.StringType()),
-        T.StructField("reading", T.DoubleType()),
-        T.StructField("threshold", T.DoubleType()),
-        T.StructField("potential_anomaly", T.BooleanType()),
-        T.StructField("alert_level", T.StringType()),
-        T.StructField("processed_at", T.DoubleType()),
-        T.StructField("topic", T.StringType()),
-    ]
-)
+VERDICT_FIELDS = ("potential_anomaly", "threshold", "processed_at")
 
 
 def unique_stream(raw: DataFrame, copies: bool = True) -> DataFrame:
@@ -66,41 +30,45 @@ def unique_stream(raw: DataFrame, copies: bool = True) -> DataFrame:
     return raw.dropDuplicates(["topic", "partition", "offset"]) if copies else raw
 
 
+def _republished(payload: Column, level: Column) -> Column:
+    """The payload's JSON object with the verdict, and with the alert level where there is one.
+
+    Every other field passes unchanged, also unknown ones; fields of the same names are replaced."""
+    fields = F.from_json(payload, "map<string,variant>", {"allowNonNumericNumbers": "true"})
+    others = F.to_json(F.map_filter(fields, lambda k, _: ~(k.isin(*VERDICT_FIELDS) | ((k == "alert_level") & level.isNotNull()))))
+    graded = F.when(level.isNotNull(), F.concat(F.lit('"alert_level":"'), level, F.lit('",'))).otherwise(F.lit(""))
+    # A reading always has other fields, so a comma follows them.
+    return F.concat(F.regexp_replace(others, r"\}$", ","), graded, F.substr(keyed_json(list(VERDICT_FIELDS)), F.lit(2)))
+
+
 def routed(raw: DataFrame, rules: DataFrame) -> DataFrame:
-    """Processed and alert messages for every detector row of ``raw``.
-
-    Each detector row gives one row on the processed topic, and one more on the
-    alert topic when it is an alert.  Columns: partition, offset, timestamp
-    (arrival of the input message), key (input key text), value (JSON text of the
-    input's fields and the verdict; null thresholds are written as null),
-    sensor_id, sensor_type, reading, threshold, potential_anomaly,
-    alert_level (null on processed rows), processed_at, topic.
+    """What the detector publishes for each message of ``raw``.
+
+    A reading gives one row on the processed topic, and one more on the alert topic
+    when it is an alert.  A message that fails a check gives one row on the rejected
+    topic, with its payload and the reason.  Columns: partition, offset, timestamp
+    (arrival of the input message), key and value (text), sensor_id, sensor_type,
+    reading, threshold, potential_anomaly, alert_level (on alerts only),
+    processed_at, reason, topic.
     """
-    d = ingest.decode_messages(raw, processed=True).where(ingest.quarantine_reason().isNull())
-    det = detect.enrich_readings(detect.detect_anomalies(d, rules))
-    graded = det.withColumn("_level", F.when(F.col("potential_anomaly"), detect.alert_level()))
-    dest = F.when(
+    d = ingest.decode_messages(raw, keep_payload=True).withColumn("reason", ingest.quarantine_reason())
+    judged = detect.enrich_readings(detect.detect_anomalies(d, rules))
+    reading = F.col("reason").isNull()
+    topics = F.when(~reading, F.array(F.lit(REJECTED_TOPIC))).when(
         F.col("potential_anomaly"), F.array(F.lit(PROCESSED_TOPIC), F.lit(ALERT_TOPIC))
     ).otherwise(F.array(F.lit(PROCESSED_TOPIC)))
-    out = (
-        graded.withColumn("topic", F.explode(dest))
-        .withColumn("alert_level", F.when(F.col("topic") == ALERT_TOPIC, F.col("_level")))
-        .withColumnRenamed("event_time_text", "timestamp")
+    out = judged.withColumn("topic", F.explode(topics)).withColumn(
+        "alert_level", F.when(F.col("topic") == ALERT_TOPIC, detect.alert_level())
     )
+    text = json_with_non_finite(_republished(F.col("payload"), F.col("alert_level")))
     return out.select(
-        "partition", "offset", F.col("arrival").alias("timestamp"),
-        F.col("sensor_key").alias("key"),
-        json_with_non_finite(keyed_json(ROUTED_FIELDS)).alias("value"),
-        "sensor_id", "sensor_type", F.col("value").alias("reading"), "threshold", "potential_anomaly",
-        "alert_level", "processed_at", "topic",
-    )
-
-
-def quarantined(raw: DataFrame) -> DataFrame:
-    """Messages the detector cannot process, with payload text and first reason."""
-    d = ingest.decode_messages(raw, keep_payload=True).withColumn("reason", ingest.quarantine_reason())
-    return d.where(F.col("reason").isNotNull()).select(
-        "partition", "offset", "arrival", "sensor_key", "payload", "reason"
+        "partition", "offset", F.col("arrival").alias("timestamp"), F.col("sensor_key").alias("key"),
+        F.when(reading, text).otherwise(F.col("payload")).alias("value"),
+        *(F.when(reading, F.col(c)).alias(n) for c, n in (
+            ("sensor_id", "sensor_id"), ("sensor_type", "sensor_type"), ("value", "reading"), ("threshold", "threshold"),
+            ("potential_anomaly", "potential_anomaly"), ("alert_level", "alert_level"), ("processed_at", "processed_at"),
+        )),
+        "reason", "topic",
     )
 
 
@@ -108,66 +76,72 @@ def start_detector(
     raw_stream: DataFrame,
     rules: DataFrame,
     out_path: str,
-    quarantine_path: str,
     checkpoint: str,
     *,
     kafka_options: dict | None = None,
     trigger: dict | None = None,
     copies: bool = True,
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the routing query and the quarantine query.
+) -> StreamingQuery:
+    """Run the detector over a raw-topic stream; resumes from its checkpoint.
 
-    Routed messages go to Kafka (``kafka_options``) or to a Parquet folder
-    partitioned by topic; quarantined messages go to their own table.  Both
-    resume from their checkpoints.  ``copies`` says whether the topic may hold
-    copies of a message.
+    Messages go to Kafka (``kafka_options``; a rejected one has its reason as a
+    header) or to a Parquet folder partitioned by topic.  ``copies`` says whether the
+    raw topic may hold copies of a message.
     """
-    unique = unique_stream(raw_stream, copies)
-    trig = trigger or {"availableNow": True}
-    r = routed(unique, rules)
+    r = routed(unique_stream(raw_stream, copies), rules)
     if kafka_options:
-        w = r.select(F.col("key").cast("binary"), F.col("value").cast("binary"), "topic").writeStream.format("kafka")
-        for k, v in kafka_options.items():
-            w = w.option(k, v)
+        reason = F.struct(F.lit("reason").alias("key"), F.col("reason").cast("binary").alias("value"))
+        headers = F.when(F.col("reason").isNotNull(), F.array(reason)).alias("headers")
+        w = r.select(F.col("key").cast("binary"), F.col("value").cast("binary"), "topic", headers).writeStream.format("kafka")
+        w = w.options(**kafka_options)
     else:
         w = r.writeStream.format("parquet").option("path", out_path).partitionBy("topic")
-    routing = w.option("checkpointLocation", f"{checkpoint}/routed").trigger(**trig).start()
-    quarantine = (
-        quarantined(unique)
-        .writeStream.format("parquet")
-        .option("path", quarantine_path)
-        .option("checkpointLocation", f"{checkpoint}/quarantine")
-        .trigger(**trig)
-        .start()
-    )
-    return routing, quarantine
+    return w.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
 
 
-def notifications(alert_messages: DataFrame) -> DataFrame:
-    """One notification per alert message (``partition``, ``offset``, ``value`` JSON).
+def read_routed(spark: SparkSession, path: str, topic: str | None = None) -> DataFrame:
+    """What the detector has written so far, of one topic or of all."""
+    found = spark.read.schema(ROUTED_DDL).parquet(path)
+    return found if topic is None else found.where(F.col("topic") == topic)
 
-    Defaults: location 'unknown', unit '', alert_level 'WARNING'.
-    """
-    j = F.from_json(F.col("value"), ALERT_VALUE_SCHEMA, {"allowNonNumericNumbers": "true"})
-    a = alert_messages.select("partition", "offset", j.alias("_a")).select(
-        "partition", "offset", "_a.*"
-    ).withColumnRenamed("timestamp", "event_time_text")
-    return detect.format_alerts(a).select(
-        "partition", "offset", "sensor_type", "location", "value", "unit", "alert_level", "event_time_text", "message"
+
+def stream_routed(spark: SparkSession, path: str, topic: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """One of the detector's topics as a stream: each message once, from committed batches only."""
+    reader = spark.readStream.schema(ROUTED_DDL)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(path).where(F.col("topic") == topic)
+
+
+def notifications(alert_messages: DataFrame) -> DataFrame:
+    """One row per message of an alert topic, whoever writes it.
+
+    An alert becomes a notification: location 'unknown', unit '' and level 'WARNING'
+    stand for what it leaves out.  A message that fails the detector's checks
+    has its payload and ``reason`` instead, and ``broken`` is true."""
+    d = ingest.decode_messages(alert_messages, processed=True, keep_payload=True).withColumn("reason", ingest.quarantine_reason())
+    broken = F.col("reason").isNotNull()
+    told = ("sensor_type", "location", "value", "unit", "alert_level", "event_time_text", "message")
+    return detect.format_alerts(d).select(
+        "partition", "offset", "sensor_key", *(F.when(~broken, F.col(c)).alias(c) for c in told),
+        F.when(broken, F.col("payload")).alias("payload"), "reason", broken.alias("broken"),
     )
 
 
-def start_alert_feed(
-    spark, routed_path: str, out_path: str, checkpoint: str, *, trigger: dict | None = None
-) -> StreamingQuery:
-    """Read the alert stream from the detector's output folder with its declared
-    schema and append notifications to a table."""
-    src = spark.readStream.schema(ROUTED_SCHEMA).parquet(routed_path).where(F.col("topic") == ALERT_TOPIC)
+def start_alert_feed(alert_stream: DataFrame, out_path: str, checkpoint: str, *, trigger: dict | None = None,
+                     copies: bool = True) -> StreamingQuery:
+    """Append the notifications of any keyed alert topic to a table; resumes from its checkpoint."""
     return (
-        notifications(src)
+        notifications(unique_stream(alert_stream, copies))
         .writeStream.format("parquet")
         .option("path", out_path)
+        .partitionBy("broken")
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
+
+
+def read_feed(spark: SparkSession, path: str, broken: bool = False) -> DataFrame:
+    """The notifications written so far, or the broken alerts with payload and reason."""
+    return spark.read.schema(FEED_DDL).parquet(path).where(F.col("broken") == broken)

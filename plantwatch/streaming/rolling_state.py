@@ -1,181 +1,63 @@
-"""Streaming rolling features with per-sensor state.
+"""Streaming rolling features, with each sensor's last readings as state.
 
 Per sensor the window is the last N readings in arrival order (arrival,
-partition, offset); late event times do not reorder it.  The state of a sensor
-is its last N - 1 readings, kept by ``applyInPandasWithState`` in the
-checkpointed state store, so features continue across micro-batches and
-restarts.  Each reading's features are emitted once and never revised.
+partition, offset); late event times do not reorder it.  Each micro-batch joins the
+N - 1 readings before it to its own and runs the batch operator over both, which splits a
+busy sensor over many tasks.  It then writes the last N - 1 readings of every sensor
+for the batch after it.  Each reading's features are computed once and never
+revised; a replayed batch overwrites its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from plantwatch.schemas import MIN_FEATURE_ROWS, MOVING_AVERAGE_SIZE, SPIKE_FACTOR, WINDOW_SIZE
-from plantwatch.session import ship_package
-
-OUTPUT_SCHEMA = T.StructType(
-    [
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("sensor_id", T.StringType()),
-        T.StructField("time_us", T.LongType()),
-        T.StructField("value", T.DoubleType()),
-        T.StructField("n", T.IntegerType()),
-        T.StructField("mean", T.DoubleType()),
-        T.StructField("min", T.DoubleType()),
-        T.StructField("max", T.DoubleType()),
-        T.StructField("range", T.DoubleType()),
-        T.StructField("std", T.DoubleType()),
-        T.StructField("variance", T.DoubleType()),
-        T.StructField("rate_of_change", T.DoubleType()),
-        T.StructField("moving_avg_5", T.DoubleType()),
-        T.StructField("above_moving_avg", T.BooleanType()),
-        T.StructField("window_complete", T.BooleanType()),
-    ]
-)
-
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("times", T.ArrayType(T.LongType())),
-        T.StructField("values", T.ArrayType(T.DoubleType())),
-    ]
-)
-
-
-def _windows(values: np.ndarray, size: int) -> np.ndarray:
-    """Rows x size matrix of each row's trailing window, oldest first, NaN-padded."""
-    padded = np.concatenate([np.full(size - 1, np.nan), values])
-    return np.lib.stride_tricks.sliding_window_view(padded, size)
-
-
-def _sequential_stats(w: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Count, mean (sum / count) and sample variance of each window row, adding
-    values oldest first as Spark's window aggregates do, so ties compare alike."""
-    n = np.zeros(w.shape[0])
-    total = np.zeros(w.shape[0])
-    avg = np.zeros(w.shape[0])
-    m2 = np.zeros(w.shape[0])
-    for k in range(w.shape[1]):
-        x = w[:, k]
-        ok = ~np.isnan(x)
-        n = n + ok
-        xs = np.where(ok, x, 0.0)
-        total = total + xs
-        delta = np.where(ok, xs - avg, 0.0)
-        avg = avg + np.where(ok, delta / np.where(n > 0, n, 1.0), 0.0)
-        m2 = m2 + np.where(ok, delta * (xs - avg), 0.0)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        mean = np.where(n > 0, total / np.where(n > 0, n, 1.0), np.nan)
-        var = np.where(n > 1, m2 / np.where(n > 1, n - 1, 1.0), np.nan)
-    return n.astype("int64"), mean, var
-
-
-def window_features(
-    times_us: np.ndarray,
-    values: np.ndarray,
-    n_prior: int,
-    n: int = WINDOW_SIZE,
-    ma_size: int = MOVING_AVERAGE_SIZE,
-    min_rows: int = MIN_FEATURE_ROWS,
-    spike: float = SPIKE_FACTOR,
-) -> pd.DataFrame:
-    """Features of every row after the first ``n_prior`` rows of an ordered
-    series, each over the ``n`` rows ending at it."""
-    values = np.asarray(values, dtype="float64")
-    w = _windows(values, n)
-    count, mean, var = _sequential_stats(w)
-    _, ma, _ = _sequential_stats(_windows(values, ma_size))
-    idx = np.arange(len(values))
-    first = np.maximum(idx - (n - 1), 0)
-    span = (times_us - times_us[first]) / 1e6
-    with np.errstate(divide="ignore", invalid="ignore"):
-        rate = np.where(span > 0, (values - values[first]) / np.where(span > 0, span, 1.0), 0.0)
-    ok = count >= min_rows
-    has_ma = count >= ma_size
-    mn = np.nanmin(w, axis=1) if len(values) else np.empty(0)
-    mx = np.nanmax(w, axis=1) if len(values) else np.empty(0)
-    out = pd.DataFrame(
-        {
-            "n": count.astype("int32"),
-            "mean": np.where(ok, mean, np.nan),
-            "min": np.where(ok, mn, np.nan),
-            "max": np.where(ok, mx, np.nan),
-            "range": np.where(ok, mx - mn, np.nan),
-            "std": np.where(ok, np.sqrt(var), np.nan),
-            "variance": np.where(ok, var, np.nan),
-            "rate_of_change": np.where(ok, rate, np.nan),
-            "moving_avg_5": np.where(ok & has_ma, ma, np.nan),
-        }
-    )
-    above = pd.array(values > spike * ma, dtype="boolean")
-    above[~(ok & has_ma)] = pd.NA
-    complete = pd.array(count == n, dtype="boolean")
-    complete[~ok] = pd.NA
-    out["above_moving_avg"] = above
-    out["window_complete"] = complete
-    return out.iloc[n_prior:].reset_index(drop=True)
 
-
-def _update(n: int):
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        parts = [b for b in batches if len(b)]
-        if not parts:
-            return
-        new = pd.concat(parts, ignore_index=True).sort_values(["arrival_us", "partition", "offset"])
-        if state.exists:
-            prior_t, prior_v = state.get
-            prior_t = np.asarray(prior_t if prior_t is not None else [], dtype="int64")
-            prior_v = np.asarray(prior_v if prior_v is not None else [], dtype="float64")
-        else:
-            prior_t = np.empty(0, dtype="int64")
-            prior_v = np.empty(0, dtype="float64")
-        times = np.concatenate([prior_t, new["time_us"].to_numpy(dtype="int64")])
-        values = np.concatenate([prior_v, new["value"].to_numpy(dtype="float64")])
-        feats = window_features(times, values, len(prior_t), n=n)
-        first = max(0, len(times) - (n - 1))
-        state.update((times[first:].tolist(), values[first:].tolist()))
-        head = new[["partition", "offset", "sensor_id", "time_us", "value"]].reset_index(drop=True)
-        yield pd.concat([head, feats], axis=1)
-
-    return update
-
-
-def rolling_features_stream(readings: DataFrame, n: int = WINDOW_SIZE) -> DataFrame:
-    """Rolling features of a readings stream (non-null values), per sensor in
-    arrival order.  Columns as in the batch rolling features."""
-    ship_package(readings.sparkSession)
-    src = readings.where(F.col("value").isNotNull()).select(
-        "partition", "offset", F.unix_micros("arrival").alias("arrival_us"), "sensor_id",
-        F.unix_micros("time").alias("time_us"), "value",
-    )
-    out = src.groupBy("sensor_id").applyInPandasWithState(
-        _update(n), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    return out.withColumn("time", F.timestamp_micros("time_us")).select(
-        "partition", "offset", "sensor_id", "time", "value", "n", "mean", "min", "max", "range", "std",
-        "variance", "rate_of_change", "moving_avg_5", "above_moving_avg", "window_complete",
-    )
-
-
-def start_rolling_features(
-    readings_stream: DataFrame, out_path: str, checkpoint: str, *, trigger: dict | None = None, n: int = WINDOW_SIZE
-) -> StreamingQuery:
-    """Publish rolling features of a readings stream to a feature table."""
+from plantwatch.operators.features import rolling_features
+from plantwatch.schemas import ARRIVAL_ORDER, FEATURES_DDL, WINDOW_SIZE
+from plantwatch.sources.batches import read_batches, write_batch
+
+RECENT_DDL = "partition int, offset bigint, arrival timestamp, sensor_id string, time timestamp, value double"
+
+
+class RollingFeatures:
+    """foreachBatch handler writing a feature table and each sensor's recent readings."""
+
+    def __init__(self, out_path: str, n: int = WINDOW_SIZE):
+        self.out = out_path.rstrip("/")
+        self.n = n
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        recent = read_batches(spark, f"{self.out}/recent", RECENT_DDL).where(F.col("batch") < batch_id)
+        before = recent.agg(F.max("batch")).first()[0]
+        columns = [c for c in recent.columns if c != "batch"]
+        context = recent.where(F.col("batch") == F.lit(before)).select(*columns, F.lit(True).alias("seen"))
+        new = batch.where(F.col("value").isNotNull()).select(*columns, F.lit(False).alias("seen"))
+        both = new.unionByName(context).persist()
+        try:
+            features = rolling_features(both, self.n, order=ARRIVAL_ORDER, seen_col="seen")
+            write_batch(features, f"{self.out}/features", batch_id)
+            newest = Window.partitionBy("sensor_id").orderBy(*(F.desc(c) for c in ARRIVAL_ORDER))
+            last = both.withColumn("place", F.row_number().over(newest)).where(F.col("place") < self.n)
+            write_batch(last.select(*columns), f"{self.out}/recent", batch_id)
+        finally:
+            both.unpersist()
+
+
+def start_rolling_features(readings_stream: DataFrame, out_path: str, checkpoint: str, *, trigger: dict | None = None,
+                           n: int = WINDOW_SIZE) -> StreamingQuery:
+    """Publish rolling features of a readings stream (columns of the canonical
+    readings); resumes from its checkpoint."""
     return (
-        rolling_features_stream(readings_stream, n)
-        .writeStream.format("parquet")
-        .option("path", out_path)
+        readings_stream.writeStream.foreachBatch(RollingFeatures(out_path, n))
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
+
+
+def read_features(spark: SparkSession, out_path: str) -> DataFrame:
+    """The features written so far; columns as in the batch rolling features."""
+    return read_batches(spark, f"{out_path.rstrip('/')}/features", FEATURES_DDL).drop("batch")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+import math
+
 from conftest import messages
 
 from plantwatch.operators import detect, ingest, points
@@ -16,7 +19,7 @@ def test_point_writer_finds_every_field_the_detector_read(spark, tmp_path):
     bare = {"sensor_id": "s2", "sensor_type": "gas", "value": 1.0, "unit": "ppm", "timestamp": "2024-06-01T00:00:01Z"}
     raw = messages(spark, [full, bare])
     detector.routed(raw, detect.default_rules(spark)).write.parquet(f"{tmp_path}/routed")
-    topic = spark.read.schema(detector.ROUTED_SCHEMA).parquet(f"{tmp_path}/routed").where("topic = 'processed-sensor-data'")
+    topic = detector.read_routed(spark, f"{tmp_path}/routed", "processed-sensor-data")
     checked = ingest.validate_processed(topic)
     assert {(r.offset, r.valid, r.machine_id, r.potential_anomaly) for r in checked.drop("features").collect()} == {
         (0, True, "m7", True), (1, True, None, False)
@@ -27,6 +30,29 @@ def test_point_writer_finds_every_field_the_detector_read(spark, tmp_path):
     assert {r.field for r in stored} > {"feature_mean", "feature_n"}
 
 
+def test_unknown_fields_are_published_again(spark):
+    # Made-up payloads: unknown and nested fields, numbers as text, NaN, fields that the verdict replaces, a repeated field.
+    texts = [
+        '{"sensor_id":"s","sensor_type":"gas","value":"650.5","fw_note":{"v":[1,null,"é"]},"threshold":7,"alert_level":"LOW"}',
+        '{"sensor_id":"s","sensor_type":"gas","value":NaN,"alert_level":"LOW","note":"a","note":"a"}',
+        '{"sensor_id":"s","value":1}',
+    ]
+    found = detector.routed(messages(spark, texts), detect.default_rules(spark))
+    rows = {(r.topic, r.offset): r for r in found.collect()}
+    verdict = {"sensor_id": "s", "sensor_type": "gas", "threshold": 400.0}
+    read = {key: json.loads(r.value) for key, r in rows.items()}
+    for value in read.values():
+        value.pop("processed_at", None)
+    first = {**verdict, "value": "650.5", "fw_note": {"v": [1, None, "é"]}, "potential_anomaly": True}
+    assert read.pop(("processed-sensor-data", 0)) == {**first, "alert_level": "LOW"}
+    assert read.pop(("anomaly-alerts", 0)) == {**first, "alert_level": "CRITICAL"}
+    second = read.pop(("processed-sensor-data", 1))
+    assert math.isnan(second.pop("value"))
+    assert second == {**verdict, "alert_level": "LOW", "note": "a", "potential_anomaly": False}
+    assert read == {("rejected-sensor-data", 2): {"sensor_id": "s", "value": 1}}
+    assert rows["rejected-sensor-data", 2].reason == "missing sensor_type"
+
+
 def test_invalid_messages_keep_their_payload(spark):
     good = '{"sensor_id": "s", "sensor_type": "gas", "value": 1, "unit": "ppm"}'
     rows = ingest.validate_readings(messages(spark, [good, '{"sensor_id": "s"}', None])).orderBy("offset").collect()

@@ -3,18 +3,22 @@ and a restart from the checkpoint part-way through the input."""
 
 from __future__ import annotations
 
+import datetime as dt
+import random
+import statistics
 import tempfile
 
-import numpy as np
 import pytest
 from conftest import messages
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from plantwatch.functions import MICROS_PER_MINUTE, floor_time
-from plantwatch.operators import detect, ingest, points
-from plantwatch.plans import jobs
+from plantwatch.operators import detect, distribution, ingest, points
+from plantwatch.operators.audit import delivery_audit
+from plantwatch.plans import jobs, streams
 from plantwatch.plans.streams import Folders, run_detector
+from plantwatch.schemas import ALERT_TOPIC, PROCESSED_TOPIC, READINGS_DDL, REJECTED_TOPIC
 from plantwatch.sources import tables
 from plantwatch.sources.csv_export import CSV_OPTIONS
 from plantwatch.sources.topics import read_messages_stream
@@ -51,7 +55,8 @@ def test_detector_equals_batch_across_restart(spark, sf0001, raw_split):
         _feed(c, root, tables.RAW_MESSAGES)
     run_detector(spark, root, out, max_files_per_trigger=1)
     run_detector(spark, root, out)
-    got = spark.read.schema(detector.ROUTED_SCHEMA).parquet(out.routed)
+    written = detector.read_routed(spark, out.routed)
+    got = written.where("reason is null")
     key = ["topic", "partition", "offset"]
     assert got.groupBy(*key).count().where("count > 1").count() == 0
     det = jobs.detector_rows(spark, sf0001)
@@ -60,8 +65,9 @@ def test_detector_equals_batch_across_restart(spark, sf0001, raw_split):
     )
     assert got.select(*key, "threshold").exceptAll(want).count() == 0
     assert want.exceptAll(got.select(*key, "threshold")).count() == 0
-    q = spark.read.parquet(out.quarantine)
-    assert q.count() == jobs.quarantine_messages(spark, sf0001).count()
+    bad = ["partition", "offset", "reason"]
+    q = written.where("reason is not null").select(*bad)
+    assert sorted(q.collect()) == sorted(jobs.quarantine_messages(spark, sf0001).select(*bad).collect())
 
 
 def test_alert_feed_once_per_alert(spark, sf0001):
@@ -70,42 +76,56 @@ def test_alert_feed_once_per_alert(spark, sf0001):
     for c in chunks:
         _feed(c, root, tables.RAW_MESSAGES)
     run_detector(spark, root, out, max_files_per_trigger=1)
-    detector.start_alert_feed(spark, out.routed, out.feed, out.checkpoints + "/feed").awaitTermination()
-    detector.start_alert_feed(spark, out.routed, out.feed, out.checkpoints + "/feed").awaitTermination()
-    feed = spark.read.parquet(out.feed)
+    for _ in range(2):
+        alerts = detector.stream_routed(spark, out.routed, ALERT_TOPIC, max_files_per_trigger=1)
+        detector.start_alert_feed(alerts, out.feed, out.checkpoints + "/feed", copies=False).awaitTermination()
+    feed = detector.read_feed(spark, out.feed)
     assert feed.count() == jobs.alerts(spark, sf0001).count()
     assert feed.select("partition", "offset").distinct().count() == feed.count()
 
 
-def test_rolling_stream_follows_arrival_order(spark, sf0001):
-    root, chunks = _split(spark, sf0001, tables.RAW_MESSAGES)
-    out = Folders(tempfile.mkdtemp(prefix="plantwatch-out-"))
-
-    def run():
-        raw = detector.unique_stream(
-            read_messages_stream(spark, tables.table_path(root, tables.RAW_MESSAGES), max_files_per_trigger=1)
-        )
-        rolling_state.start_rolling_features(ingest.normalize_stream(raw), out.features, out.checkpoints).awaitTermination()
-
-    _feed(chunks[0], root, tables.RAW_MESSAGES)
-    run()
-    for c in chunks[1:]:
-        _feed(c, root, tables.RAW_MESSAGES)
-    run()
-    got = {(r.partition, r.offset): r for r in spark.read.parquet(out.features).collect()}
-    r = jobs.readings(spark, sf0001).where("value is not null").toPandas()
-    assert len(got) == len(r)
-    for _, g in r.sort_values(["arrival", "partition", "offset"]).groupby("sensor_id"):
-        t = g["time"].astype("int64").to_numpy() // 1000
-        f = rolling_state.window_features(t, g["value"].to_numpy(), 0)
-        for (_, row), (_, fr) in zip(g.iterrows(), f.iterrows()):
-            s = got[(row["partition"], row["offset"])]
-            assert s.n == fr["n"]
-            for c in ("mean", "std", "rate_of_change", "moving_avg_5"):
-                if np.isnan(fr[c]):
-                    assert s[c] is None
-                else:
-                    assert s[c] == pytest.approx(fr[c], rel=1e-9, abs=1e-9)
+def _window_features(times: list, values: list) -> dict:
+    """The features of one window, oldest reading first, in plain Python."""
+    n = len(values)
+    if n < 3:
+        return {"n": n}
+    span = (times[-1] - times[0]).total_seconds()
+    average = statistics.fmean(values[-5:]) if n >= 5 else None
+    return {
+        "n": n, "mean": statistics.fmean(values), "min": min(values), "max": max(values), "range": max(values) - min(values),
+        "std": statistics.stdev(values), "rate_of_change": (values[-1] - values[0]) / span if span > 0 else 0.0,
+        "moving_avg_5": average, "window_complete": n == 10,
+    }
+
+
+def test_rolling_stream_follows_arrival_order(spark, tmp_path):
+    # Made-up readings, 60% of them of one sensor; event times jump back now and then.
+    rng = random.Random(4)
+    rows, start = [], dt.datetime(2024, 6, 1)
+    for k in range(600):
+        sensor = "busy" if rng.random() < 0.6 else f"s{rng.randrange(12)}"
+        time = start + dt.timedelta(seconds=60 * k - rng.choice([0, 0, 0, 500]))
+        rows.append((k % 3, k // 3, start + dt.timedelta(minutes=k), time, sensor, "gas", "x", rng.choice([None, *range(9)]), "", False))
+    topic, out = f"{tmp_path}/readings", f"{tmp_path}/out"
+    for k in range(4):
+        part = spark.createDataFrame([(*r[:7], None if r[7] is None else float(r[7]), *r[8:]) for r in rows[150 * k:150 * (k + 1)]], READINGS_DDL)
+        part.coalesce(1).write.mode("append").parquet(topic)
+        if k in (1, 3):  # stops after two batches, then goes on
+            stream = spark.readStream.schema(READINGS_DDL).option("maxFilesPerTrigger", 1).parquet(topic)
+            rolling_state.start_rolling_features(stream, out, f"{tmp_path}/checkpoint").awaitTermination()
+    # The last batch once more, as after a failure.
+    rolling_state.RollingFeatures(out)(part, 3)
+    got = {(r.partition, r.offset): r for r in rolling_state.read_features(spark, out).collect()}
+    seen: dict[str, list] = {}
+    for partition, offset, _, time, sensor, _, _, value, _, _ in rows:
+        if value is None:
+            continue
+        seen.setdefault(sensor, []).append((time, float(value)))
+        want = _window_features(*map(list, zip(*seen[sensor][-10:])))
+        found = got.pop((partition, offset))
+        assert {k: found[k] for k in want} == pytest.approx(want)
+        assert want["n"] >= 3 or found["mean"] is None
+    assert not got
 
 
 def test_point_writer_replay_does_not_double(spark, sf0001):
@@ -137,22 +157,64 @@ def test_point_writer_replay_does_not_double(spark, sf0001):
 def test_live_summaries_equal_batch(spark, sf0001):
     root, chunks = _split(spark, sf0001, tables.RAW_MESSAGES)
     out = Folders(tempfile.mkdtemp(prefix="plantwatch-out-"))
-    service = live.LiveAnalysis(out.live, snapshot_every=2)
+    service = live.LiveAnalysis(out.live, snapshot_every=10)
     for c in chunks:
         _feed(c, root, tables.RAW_MESSAGES)
         src = read_messages_stream(spark, tables.table_path(root, tables.RAW_MESSAGES))
         live.start_live_analysis(src, service, out.checkpoints).awaitTermination()
-    service.snapshot(spark, "final")
+    service.finish(spark)
     got = service.summaries(spark)
     r = jobs.readings(spark, sf0001).withColumn("cycle_start", floor_time("arrival", MICROS_PER_MINUTE))
     want = live.cycle_summary(r)
     cols = ["cycle_start", "sensor_type", "readings", "first_time", "last_time", "anomalies"]
     assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
     assert want.select(*cols).exceptAll(got.select(*cols)).count() == 0
-    snap = spark.read.options(**CSV_OPTIONS).csv(out.live + "/snapshots/final")
-    assert snap.count() == service.snapshot_rows(spark).count() == jobs.dedup_rounded(spark, sf0001).count()
-    last = want.select("cycle_start").distinct().count() // 2 * 2
-    assert spark.read.options(**CSV_OPTIONS).csv(f"{out.live}/snapshots/cycle_{last:06d}").count() > 0
+    exported = spark.read.options(**CSV_OPTIONS).csv(out.live + "/exports/snapshot=final")
+    assert exported.count() == service.snapshot_rows(spark).count() == jobs.dedup_rounded(spark, sf0001).count()
+
+
+def _reading(minute: int, offset: int, sensor: str, second: float) -> tuple:
+    start = dt.datetime(2024, 6, 1)
+    return (0, offset, start + dt.timedelta(minutes=minute), start + dt.timedelta(seconds=second), sensor, "gas", "x", 1.0, "", False)
+
+
+def test_snapshots_by_cycles(spark, tmp_path):
+    # Made-up readings of 25 cycles in one batch.  The reading of minute 12 takes the place of the latest one of minute 3.
+    rows = [_reading(2 * m, m, "s", 10 * m) for m in range(25)]
+    rows[3] = _reading(6, 3, "late", 900.4)
+    rows[12] = _reading(24, 12, "late", 899.6)
+    service = live.LiveAnalysis(str(tmp_path))
+    raw = spark.createDataFrame(rows, READINGS_DDL).select(
+        F.lit("t").alias("topic"), "partition", "offset", F.col("arrival").alias("timestamp"), F.lit(None).cast("binary").alias("key"),
+        F.to_json(F.struct("sensor_id", "sensor_type", "value", F.date_format("time", "yyyy-MM-dd'T'HH:mm:ss.SSS").alias("timestamp"))).alias("value"),
+    )
+
+    def log():
+        return [(r.snapshot, r.cycle, r.history, r.records, r.last_time.replace(tzinfo=None)) for r in service.snapshot_log(spark).sort("cycle").collect()]
+
+    first, second = dt.datetime(2024, 6, 1, 0, 15, 0, 400_000), dt.datetime(2024, 6, 1, 0, 14, 59, 600_000)
+    want = [("cycle_10", 10, 10, 10, first), ("cycle_20", 20, 20, 19, second), ("final", 25, 25, 24, second)]
+    service(raw, 0)
+    service.finish(spark)
+    assert log() == want
+    service(raw, 0)
+    service.finish(spark)
+    assert log() == want
+    assert [service.snapshot_rows(spark, n).count() for n in ("cycle_10", "cycle_20", "final")] == [10, 19, 24]
+    assert service.snapshot_rows(spark, "cycle_10").where("sensor_id = 'late'").first().time_text == "2024-06-01 00:15:00"
+
+
+def test_no_readings_no_snapshot(spark, tmp_path):
+    service = live.LiveAnalysis(str(tmp_path))
+    service.finish(spark)
+    assert service.snapshot_log(spark).count() == 0 == service.snapshot_rows(spark).count()
+
+
+def test_cycle_histogram_bounds(spark):
+    # 0.3 stands on an inner bound, which comes out a little above it as a floating-point number.
+    rows = [(1, "gas", v) for v in (0.0, 0.3, 1.0)] + [(1, "smoke", 0.17)]
+    found = distribution.histogram(spark.createDataFrame(rows, "c int, t string, value double"), 10, by=["c", "t"], decimal=True)
+    assert sorted((r.t, r.bin) for r in found.where("count > 0").collect()) == [("gas", 1), ("gas", 4), ("gas", 10), ("smoke", 6)]
 
 
 @pytest.fixture()
@@ -167,17 +229,93 @@ def split_topic(spark, sf0001, tmp_path):
 
 def test_no_message_is_lost_when_partitions_arrive_one_after_the_other(spark, split_topic, tmp_path):
     source = read_messages_stream(spark, split_topic, max_files_per_trigger=1)
-    queries = detector.start_detector(
-        source, detect.default_rules(spark), f"{tmp_path}/routed", f"{tmp_path}/bad", f"{tmp_path}/checkpoints"
-    )
-    for q in queries:
-        q.awaitTermination()
+    detector.start_detector(source, detect.default_rules(spark), f"{tmp_path}/routed", f"{tmp_path}/checkpoints").awaitTermination()
     ids = ["partition", "offset"]
     raw = spark.read.parquet(split_topic).dropDuplicates(["topic", *ids])
     want = sorted(map(tuple, detector.routed(raw, detect.default_rules(spark)).select("topic", *ids).collect()))
     got = spark.read.parquet(f"{tmp_path}/routed").select("topic", *ids).collect()
     assert sorted(map(tuple, got)) == want
-    assert spark.read.parquet(f"{tmp_path}/bad").count() == detector.quarantined(raw).count() > 0
+    assert {r[0] for r in got} == {PROCESSED_TOPIC, ALERT_TOPIC, REJECTED_TOPIC}
+
+
+def test_service_loses_and_doubles_nothing_across_stops(spark, sf0001, split_topic, tmp_path):
+    root, out = f"{tmp_path}/tables", Folders(f"{tmp_path}/out")
+    spark.read.parquet(tables.table_path(sf0001, tables.THRESHOLD_RULES)).write.parquet(tables.table_path(root, tables.THRESHOLD_RULES))
+    raw = spark.read.parquet(split_topic)
+    # The topic comes in two parts.  After the first, the detector runs alone and stops before the point writer reads.
+    raw.where("partition % 2 = 0").coalesce(1).write.parquet(tables.table_path(root, tables.RAW_MESSAGES))
+    run_detector(spark, root, out)
+    raw.where("partition % 2 = 1").repartition(2).write.mode("append").parquet(tables.table_path(root, tables.RAW_MESSAGES))
+    for _ in range(2):
+        got = streams.detect_and_store(spark, root, out=out, max_files_per_trigger=1)
+    want = streams.detect_and_store(spark, sf0001)
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0
+    counts = delivery_audit(raw, detector.read_routed(spark, out.routed)).agg(F.sum("lost"), F.sum("doubled"), F.sum("messages")).first()
+    assert tuple(counts) == (0, 0, raw.select("partition", "offset").distinct().count())
+
+
+def test_audit_reports_a_loss_and_a_double(spark):
+    # Made-up deliveries of offsets 0, 1, 2, 4 and 5: 1 came twice, 2 never, and 4 was processed and rejected.
+    raw = messages(spark, ["x"] * 6).where("offset <> 3")
+    good, bad, alert = PROCESSED_TOPIC, REJECTED_TOPIC, ALERT_TOPIC
+    rows = [(good, 0), (good, 1), (good, 1), (good, 4), (bad, 4), (good, 5), (alert, 5)]
+    delivered = spark.createDataFrame([(t, 0, o) for t, o in rows], "topic string, partition int, offset bigint")
+    assert [tuple(r) for r in delivery_audit(raw.union(raw), delivered).collect()] == [(0, 5, 0, 5, 1, 4, 1, 1, 1, 2)]
+
+
+def test_every_kind_of_start_position(spark, tmp_path):
+    # Made-up alerts, one a second; the second partition ends before the instant.
+    topic = tables.table_path(str(tmp_path), tables.RAW_MESSAGES)
+    gas = {"sensor_id": "s", "sensor_type": "gas", "value": 500.0}
+    detect.default_rules(spark).write.parquet(tables.table_path(str(tmp_path), tables.THRESHOLD_RULES))
+    both = messages(spark, [gas] * 6).union(messages(spark, [gas] * 3, partition=1))
+    both.write.parquet(topic)
+    starts = {"earliest": "earliest", "latest": "latest", "instant": dt.datetime(2024, 6, 1, 0, 0, 4), "offsets": {0: 5}}
+    first = {"earliest": (0, 0), "latest": (6, 3), "instant": (4, 3), "offsets": (5, 0)}
+
+    def alerts(name):
+        found = streams.replay_alerts(spark, str(tmp_path), starts[name], Folders(f"{tmp_path}/{name}"))
+        return sorted((r.partition, r.offset, r.start_offset) for r in found.collect())
+
+    def want(name, ends):
+        return [(p, o, first[name][p]) for p in (0, 1) for o in range(first[name][p], ends[p])]
+
+    for name in starts:
+        assert alerts(name) == want(name, (6, 3))
+    more = messages(spark, [gas] * 8).union(messages(spark, [gas] * 5, partition=1))
+    more.join(both, ["partition", "offset"], "left_anti").select(both.columns).write.mode("append").parquet(topic)
+    for name in starts:
+        assert alerts(name) == want(name, (8, 5))
+
+
+def test_batch_metrics_keep_one_row_for_a_replayed_batch(spark, tmp_path):
+    # Made-up messages: two good ones, one of them anomalous, and twelve without a unit.
+    good = {"sensor_id": "s", "sensor_type": "gas", "value": 1.0, "unit": "ppm"}
+    writer = store_writer.PointWriter(f"{tmp_path}/store", f"{tmp_path}/bad", f"{tmp_path}/metrics")
+    writer(messages(spark, [good, {**good, "potential_anomaly": True}, {"sensor_id": "s"}]), 0)
+    for _ in range(2):
+        writer(messages(spark, [{"sensor_id": "s"}] * 11), 3)
+    rows = [tuple(r) for r in store_writer.batch_metrics(spark, writer.metrics_path).drop("last_write").sort("batch_id").collect()]
+    assert rows == [(0, 2, 1, 1, 2, 1, 1, False), (3, 0, 11, 0, 2, 12, 1, True)]
+    # The second message has no event time either time; both get the same point times.
+    assert store_writer.read_store(spark, writer.store_path).count() == 6
+
+
+def test_feed_reads_any_alert_topic(spark, tmp_path):
+    # Made-up alerts of another system; the last ones are broken.
+    rows = [{"sensor_id": "s", "sensor_type": " Gas", "value": "7"}, {"sensor_id": "s", "sensor_type": "gas", "value": 1, "location": "hall",
+            "unit": "ppm", "alert_level": "CRITICAL", "timestamp": "now"}, "[1]", {"sensor_id": "s"}]
+    messages(spark, rows, keys=["k", None, None, None]).write.parquet(f"{tmp_path}/topic")
+    for _ in range(2):
+        source = read_messages_stream(spark, f"{tmp_path}/topic")
+        detector.start_alert_feed(source, f"{tmp_path}/feed", f"{tmp_path}/checkpoint").awaitTermination()
+    told = detector.read_feed(spark, f"{tmp_path}/feed").drop("message", "payload", "reason", "broken").sort("offset").collect()
+    assert [tuple(r) for r in told] == [
+        (0, 0, "k", " Gas", "unknown", 7.0, "", "WARNING", None), (0, 1, None, "gas", "hall", 1.0, "ppm", "CRITICAL", "now")
+    ]
+    broken = detector.read_feed(spark, f"{tmp_path}/feed", broken=True).sort("offset").collect()
+    assert [(r.payload, r.reason) for r in broken] == [("[1]", "malformed"), ('{"sensor_id": "s"}', "missing sensor_type")]
 
 
 def test_latest_starts_after_the_messages_already_there(spark, tmp_path):
