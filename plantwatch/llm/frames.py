@@ -25,6 +25,25 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(schema).parquet(path)
 
 
+FILTER_BITS = 1 << 27  # 16 MB, whatever the number of ids
+
+
+def probably_among(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    """The ``rows`` whose id is in ``ids``, and a few others, without moving any row.
+
+    A set of bits of fixed size, one for each hash of an id, goes to every task.  A join
+    with the ids themselves then has far fewer rows to shuffle."""
+    place = F.pmod(F.xxhash64(id_col), F.lit(FILTER_BITS))
+    bits = ids.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")
+    )
+    found = rows.select("*", F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit"))
+    found = found.join(F.broadcast(written(bits, "id_bits")), "bucket")
+    return found.where("getbit(cast(conv(hex(substring(bits, cast(bit div 8 as int) + 1, 1)), 16, 10) as int), cast(bit % 8 as int)) = 1").select(
+        *rows.columns
+    )
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents table of ``folder``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")

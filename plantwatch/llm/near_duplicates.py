@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantwatch.llm.components import components
-from plantwatch.llm.frames import record_batch, texts, written
+from plantwatch.llm.frames import probably_among, record_batch, texts, written
 from plantwatch.llm.words import mix, sequence_hashes, word_hashes
 from plantwatch.session import ship_package
 
@@ -92,38 +92,38 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator
             )
 
 
-def _stars(rows: DataFrame, both_ends: bool = False) -> DataFrame:
+def _stars(rows: DataFrame, percent: int, both_ends: bool = False) -> DataFrame:
     """Pairs (center, member) of each bucket's smallest id, and on demand its
-    largest, with its other ids.  ``rows``: key, id."""
-    ends = rows.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    joined = rows.join(ends, "key")
-    pairs = joined.where("id <> low").select(F.col("low").alias("center"), F.col("id").alias("member"))
-    if both_ends:
-        pairs = joined.where("id <> low").select(
-            F.explode(F.array(F.struct(F.col("low").alias("center"), F.col("id").alias("member")),
-                              F.struct(F.col("id").alias("center"), F.col("high").alias("member")))).alias("p")
-        ).select("p.*").where("center <> member")
-    return pairs.distinct()
-
-
-def candidate_pairs(sketched: DataFrame) -> DataFrame:
+    largest, with its other ids.  ``rows``: key, id, n (the size of its set).
+
+    Sets whose sizes alone rule the similarity out make no pair."""
+    one = F.struct("id", "n")
+    ends = rows.groupBy("key").agg(F.min(one).alias("low"), F.max(one).alias("high")).where("low.id < high.id")
+    pair = lambda center, member: F.struct(center.alias("center"), member.alias("member"))
+    pairs = [pair(F.col("low"), one)] + [pair(one, F.col("high"))] * both_ends
+    found = rows.join(ends, "key").where("id <> low.id").select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
+    near = f"100 * least(center.n, member.n) >= {percent} * greatest(center.n, member.n)"
+    return found.where(f"center.id <> member.id and {near}").select(F.col("center.id").alias("center"), F.col("member.id").alias("member")).distinct()
+
+
+def candidate_pairs(sketched: DataFrame, percent: int) -> DataFrame:
     """(center, member) pairs of documents that share a bucket.
 
-    ``sketched`` has id and bands, one row for each distinct set.  Buckets of one
+    ``sketched`` has id, n and bands, one row for each distinct set.  Buckets of one
     band give stars around the smallest id.  For documents found there, buckets
     of two neighbouring bands give stars around the smallest and the largest id.
     These join documents that are close to each other but not to the centre of a
     large bucket."""
-    coarse = _stars(sketched.select(F.explode("bands").alias("key"), "id"))
+    coarse = _stars(sketched.select(F.explode("bands").alias("key"), "id", "n"), percent)
     coarse = written(coarse, "pairs")
     found = coarse.select(F.explode(F.array("center", "member")).alias("id")).distinct()
     last = BINS // BAND_ROWS - 1
     fine = sketched.join(found, "id", "left_semi").select(
-        "id",
+        "id", "n",
         F.posexplode(F.expr(f"transform(sequence(0, {last}), i -> xxhash64(bands[i], bands[(i + 1) % {last + 1}]))"))
         .alias("band", "pair"),
     )
-    fine = _stars(fine.select(F.xxhash64("band", "pair").alias("key"), "id"), both_ends=True)
+    fine = _stars(fine.select(F.xxhash64("band", "pair").alias("key"), "id", "n"), percent, both_ends=True)
     return written(coarse.union(fine).distinct(), "pairs")
 
 
@@ -172,7 +172,9 @@ def confirmed_links(docs: DataFrame, pairs: DataFrame, shingle: int, percent: in
         F.col("member").alias("id"), "center", F.expr("cast(pmod(xxhash64(member), groups) as int)").alias("salt")
     )
     centers = groups.select(F.col("center").alias("id"), "center", F.explode(F.expr("sequence(0, groups - 1)")).alias("salt"))
-    wanted = docs.join(members.union(centers), "id").select("id", "text", "center", "salt")
+    # Most texts are in no pair and stay where they are.
+    wanted = probably_among(docs, pairs.select(F.explode(F.array("center", "member")).alias("id")), "id")
+    wanted = wanted.join(members.union(centers).hint("merge"), "id").select("id", "text", "center", "salt")
     sets = wanted.mapInArrow(partial(_sets_for_centers, shingle=shingle), "center long, salt int, id long, hashes binary")
     return (
         sets.repartition("center", "salt")
@@ -207,8 +209,10 @@ def near_duplicates(
     copies = known.join(firsts.withColumnRenamed("id", "b"), ["set_a", "set_b"]).where("id <> b").select(
         F.col("id").alias("a"), "b"
     )
-    distinct = known.join(firsts, ["set_a", "set_b", "id"], "left_semi").select("id", "bands")
-    links = confirmed_links(docs, candidate_pairs(distinct), shingle, percent)
+    distinct = known.join(firsts, ["set_a", "set_b", "id"], "left_semi").select(
+        "id", F.col("n_shingles").alias("n"), "bands"
+    )
+    links = confirmed_links(docs, candidate_pairs(distinct, percent), shingle, percent)
     found = components(copies.union(links))
     component = F.coalesce(F.col("component"), F.col("id"))
     return sketched.select("id", "n_shingles").join(found, "id", "left").select(

@@ -24,6 +24,7 @@ from plantwatch.session import ship_package
 
 CURVES = 8
 RANGES = 16
+LEAST_IN_RANGE = 500  # vectors; small tables have fewer ranges
 BESIDE = 1  # ranges on either side of a query's own
 AXES = 8
 BITS = 7
@@ -80,7 +81,8 @@ def nearest_vectors(
     """(query_id, rank, vec_id, score): the ``k`` nearest found to each vector whose id
     ``every`` divides, by Euclidean distance.
 
-    Fewer ``ranges``, more ``curves`` or more ranges ``beside`` find more.  Vectors
+    Fewer ``ranges``, more ``curves`` or more ranges ``beside`` find more.  A table too
+    small for two ranges is searched as a whole, so that every candidate is found.  Vectors
     that are null, zero or hold null or non-finite components take no part.
     Vectors are compared with those of equal length only.  Of rows with one id the
     nearest counts, and a query never finds its own id.  Ranges with very many
@@ -92,17 +94,19 @@ def nearest_vectors(
         F.size(vector_col).alias("width"),
     )
     square = F.expr("aggregate(vector, 0D, (s, x) -> s + x * x) / width")
-    spread = rows.agg(F.sqrt(F.avg(square))).first()[0] or 1.0
+    count, spread = rows.agg(F.count("*"), F.sqrt(F.avg(square))).first()
+    spread = spread or 1.0
+    ranges = max(min(ranges, count // LEAST_IN_RANGE), 1)
     keyed = written(
         rows.mapInArrow(partial(_key_batches, spread=spread, curves=curves), "id long, vector array<double>, width int, keys array<long>"),
         "curves",
     )
     placed = keyed.select("id", "vector", "width", F.posexplode("keys").alias("curve", "key"))
-    # One row of range limits for each curve.
-    shares = F.array(*(F.lit(k / ranges) for k in range(1, ranges)))
+    # One row of range limits for each curve; a single range has none.
+    shares = F.array(*(F.lit(k / ranges) for k in range(1, ranges + 1)))
     limits = placed.groupBy("width", "curve").agg(F.percentile_approx("key", shares, F.lit(10_000)).alias("limits"))
     placed = placed.join(written(limits, "limits"), ["width", "curve"]).select(
-        "id", "vector", "width", "curve", F.expr("size(filter(limits, x -> x < key))").alias("range")
+        "id", "vector", "width", "curve", F.expr(f"size(filter(slice(limits, 1, {ranges - 1}), x -> x < key))").alias("range")
     )
     around = F.explode(F.sequence(F.greatest(F.col("range") - beside, F.lit(0)), F.least(F.col("range") + beside, F.lit(ranges - 1))))
     queries = placed.where(F.col("id") % every == 0).select("id", "vector", "width", "curve", around.alias("range"))

@@ -160,7 +160,7 @@ def scan_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Returns a row for each row of ``docs``: the id, n_words, n_base (places of
     the exact phrases), first_word and last_word (the smallest and largest start
-    of these), base_labels, labels (those of the best match at each place), score (the best).
+    of these), base_labels, labels (these and that of the best match at each place), score (the best).
     Without a notice the labels are empty and the score is 0.  A null text is empty.
     """
     exact = F.col("exact")
@@ -170,7 +170,7 @@ def scan_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.min(F.when(exact, F.col("first_word"))).alias("first_word"),
         F.max(F.when(exact, F.col("first_word"))).alias("last_word"),
         joined(F.collect_set(F.when(exact, F.col("label")))).alias("base_labels"),
-        joined(F.collect_set(F.when(F.col("best"), F.col("label")))).alias("labels"),
+        joined(F.collect_set(F.when(exact | F.col("best"), F.col("label")))).alias("labels"),
         F.max("score").alias("score"),
     )
     text = F.coalesce(F.col(text_col), F.lit(""))

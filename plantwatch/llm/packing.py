@@ -20,7 +20,7 @@ STEP = 16  # lengths are counted in steps of so many tokens
 RANKED_TOGETHER = 100_000
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], path: str, end_id: int, length: int) -> Iterator[pa.RecordBatch]:
+def _pieces(batches: Iterator[pa.RecordBatch], path: str, end_id: int, length: int, with_ids: bool) -> Iterator[pa.RecordBatch]:
     end = np.uint32(end_id).tobytes()
     for batch in batches:
         for begin in range(0, batch.num_rows, 256):
@@ -32,10 +32,26 @@ def _pieces(batches: Iterator[pa.RecordBatch], path: str, end_id: int, length: i
             yield record_batch(
                 id=part.column(0).take(pa.array(owner)), start=at // 4,
                 length=np.array([len(x) // 4 for x in data], dtype=np.int64), crc=np.array([zlib.crc32(x) for x in data], np.int64),
-                doc_tokens=np.array([len(ids[k]) // 4 for k in owner], dtype=np.int64), ids=pa.array(data, pa.binary()),
+                doc_tokens=np.array([len(ids[k]) // 4 for k in owner], dtype=np.int64), **({"ids": pa.array(data, pa.binary())} if with_ids else {}),
             )
 
 
+def _with_bundles(pieces: DataFrame, length: int) -> DataFrame:
+    """``pieces`` with the bundle that each one belongs to: a number of its own, or one
+    shared by short pieces of equal length.
+
+    Rounding up would waste much of a short piece, but little of a bundle, which
+    has as many pieces as an eighth of a sequence holds."""
+    short = F.col("length") < length // 16
+    # Pieces are numbered by the tasks that made them, a bounded number of rows at a time.
+    alike = [F.call_function("div", F.col("piece"), F.lit(RANKED_TOGETHER)), F.col("length")]
+    number = F.row_number().over(Window.partitionBy(*alike).orderBy("piece")) - 1
+    place = F.call_function("div", number, F.call_function("div", F.lit(length // 8), F.col("length")))
+    together = pieces.where(short).withColumn("place", place)
+    first = F.min("piece").over(Window.partitionBy(*alike, "place"))
+    return pieces.withColumn("bundle", F.col("piece")).where(~short).union(together.select(*pieces.columns, first.alias("bundle")))
+
+
 def _places(patterns: list[tuple[np.ndarray, int]], sizes: np.ndarray) -> list[tuple[int, int, int, int, int]]:
     """(size, first rank, end rank, first sequence, pieces in each sequence) of each
     pattern's share of the pieces of a size."""
@@ -56,8 +72,9 @@ def pack_documents(
     """Encodes every text, adds ``end_id`` and lays the ids out in sequences of ``length``.
 
     Documents longer than a sequence are cut at its multiples; nothing else is
-    cut.  Packing patterns come from the histogram of piece lengths, which has a
-    bounded size, and ranked pieces are dealt to them.  Returns a row for each
+    cut.  Short pieces are first put together in bundles, which are then packed as one.
+    Packing patterns come from the histogram of these lengths, which has a
+    bounded size, and ranked lengths are dealt to them.  Returns a row for each
     piece: the document's id, start (its ids before this piece), length,
     ids_crc32, doc_tokens, sequence_id, offset in the sequence, and with
     ``with_ids`` the ids themselves (bytes of unsigned 32-bit numbers).  What a
@@ -69,11 +86,13 @@ def pack_documents(
     ship_package(spark)
     step = min(STEP, length)
     found = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        partial(_pieces, path=tokenizer, end_id=end_id, length=length),
-        "id long, start long, length long, crc long, doc_tokens long, ids binary",
+        partial(_pieces, path=tokenizer, end_id=end_id, length=length, with_ids=with_ids),
+        "id long, start long, length long, crc long, doc_tokens long" + ", ids binary" * with_ids,
     )
     pieces = written(found.withColumn("piece", F.monotonically_increasing_id()), "pieces")
-    sized = pieces.drop("ids").withColumn("size", F.ceil(F.col("length") / step))
+    bundled = _with_bundles(pieces.drop("ids"), length)
+    bundles = bundled.groupBy("bundle").agg(F.sum("length").alias("size"))
+    sized = written(bundles.select("bundle", F.ceil(F.col("size") / step).alias("size")), "bundles")
 
     # One row for each size, of which there are length / step at most.
     histogram = sized.groupBy("size").count().orderBy("size").collect()
@@ -83,18 +102,18 @@ def pack_documents(
 
     # Ranks within a size: rows are numbered in blocks, after the rows of the blocks before.
     blocks = int(demand.sum()) // RANKED_TOGETHER + 1
-    sized = sized.withColumn("block", F.pmod(F.xxhash64("piece"), F.lit(blocks)))
+    sized = sized.withColumn("block", F.pmod(F.xxhash64("bundle"), F.lit(blocks)))
     earlier = Window.partitionBy("size").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     before = sized.groupBy("size", "block").count().select(
         "size", "block", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before")
     )
-    number = F.row_number().over(Window.partitionBy("size", "block").orderBy("piece")) - 1
+    number = F.row_number().over(Window.partitionBy("size", "block").orderBy("bundle")) - 1
     ranked = sized.withColumn("number", number).join(before, ["size", "block"])
     ranked = ranked.withColumn("rank", F.col("before") + F.col("number"))
     dealt = ranked.join(F.broadcast(table), "size").where("rank >= low and rank < high")
-    dealt = dealt.withColumn("sequence_id", F.expr("first + (rank - low) div each"))
-    filled = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "piece").rowsBetween(Window.unboundedPreceding, -1)
-    placed = dealt.withColumn("offset", F.coalesce(F.sum("length").over(filled), F.lit(0)))
+    dealt = dealt.select("bundle", F.expr("first + (rank - low) div each").alias("sequence_id"))
+    filled = Window.partitionBy("sequence_id").orderBy("bundle", "piece").rowsBetween(Window.unboundedPreceding, -1)
+    placed = bundled.join(dealt, "bundle").withColumn("offset", F.coalesce(F.sum("length").over(filled), F.lit(0)))
     if with_ids:
         placed = placed.join(pieces.select("piece", "ids"), "piece")
     return placed.select(

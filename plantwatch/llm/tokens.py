@@ -17,6 +17,8 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
 from tokenizers import Tokenizer
 
 WORDS_KEPT = 200_000  # twice as many at most, of about 200 bytes each
+# A full stop or comma after a letter or digit and before a space is always a piece of its own.
+_LAST_MARK = re.compile(r"[.,](?= |\Z)(?<=[^\W_].)")
 _INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _OTHER_SPACE = re.compile("[\t\r\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
@@ -95,13 +97,16 @@ class WordTokenizer(dict):
         if not text:
             return b""
         if self.drops_space:
-            words = text.replace("\n", " ").split(" ")
+            words = _LAST_MARK.sub(r" \g<0>", text.replace("\n", " ")).split(" ")
         else:
-            # Words are cut before single spaces only; the first one, which follows none, is marked.
+            # Words are cut before single spaces only; those that follow none are marked.
+            if "\0" in text:
+                return self["\0" + text]
+            text = _LAST_MARK.sub(" \0\\g<0>", text)
             words = text.split(" ")
             if "" in words or "\n " in text or " \n" in text or text[0] == "\n" or text[-1] == "\n" or _OTHER_SPACE.search(text):
                 words = _INNER_SPACE.split(text)
-            words = ["\0" + words[0], *words[1:]] if "\0" not in text else ["\0" + text]
+            words[0] = "\0" + words[0]
         return b"".join(map(self.__getitem__, words))
 
 

@@ -112,8 +112,11 @@ def test_notices(spark):
         (1, "Intro. ALL rights\nreserved! All rights reserved"), (2, "all rights are reserved"), (3, None), (4, "CC BY"),
         (5, "x released under a MIT license"), (6, "Licensed under the new Apache License, Version 2.0"),
         (7, "GNU General Public License"), (7, "GNU General Public License"), (8, "K general public licenseK"),
+        (9, "This work is licensed under the GNU Lesser General Public License, version 3, all rights reserved " + "and more " * 20_000),
     ]
-    got = {r.doc_id: tuple(r)[1:7] for r in scan_notices(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    texts = [(*t, "x", 0) for t in texts]
+    got = {r.doc_id: tuple(r)[1:7] for r in scan_notices(spark.createDataFrame(texts, "doc_id long, text string, labels string, row int")).collect()}
+    assert got[9][4:] == ("gpl,reserved", "gpl,lgpl,reserved")
     assert got[1] == (7, 2, 1, 4, "reserved", "reserved")
     assert got[2] == (4, 0, None, None, "", "")
     assert got[3] == (0, 0, None, None, "", "")
@@ -130,8 +133,8 @@ def test_the_best_notice_gives_the_label(spark):
         f"{cc}-NonCommercial-NoDerivatives 4.0 International License.": "cc-by-nc-nd",
         f"{cc}-ShareAlike 4.0 International License. All rights reserved": "cc-by-sa,reserved",
         f"{cc}-NonCommercial-ShareAlike 3.0 Unported License.": "cc-by-nc-sa",
-        "Licensed under CC BY-NC-SA 4.0": "cc-by-nc-sa",
-        "This work is licensed under the GNU Lesser General Public License, version 3": "lgpl",
+        "Licensed under CC BY-NC-SA 4.0": "cc-by,cc-by-nc-sa",
+        "This work is licensed under the GNU Lesser General Public License, version 3": "gpl,lgpl",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": "isc",
     }
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
@@ -207,6 +210,33 @@ def test_token_files_and_packing_hold_every_id(spark, docs, rows, tmp_path):
         assert sum(n for _, n in parts) <= 256
 
 
+def test_base_labels_against_a_search_for_each_phrase(spark):
+    # Made-up texts of words from phrases and notices.
+    rng, phrases = random.Random(8), {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+    words = "cc by nc 4 general public license lesser gnu all rights reserved mit the".split()
+    texts = [" ".join(rng.choices(words, k=60)) + rng.choice(["", " GNU Lesser General Public License", " CC-BY NC 4.0"]) for _ in range(200)]
+    found = scan_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for r in found:
+        own = re.findall(r"[a-z0-9]+", texts[r.doc_id].lower())
+        places = [(k, label) for p, label in phrases.items() for k in range(len(own)) if own[k:k + len(p.split())] == p.split()]
+        labels = {label for _, label in places}
+        assert (r.n_words, r.n_base, r.base_labels) == (len(own), len(places), ",".join(sorted(labels)))
+        assert (r.first_word, r.last_word) == ((min(places)[0], max(places)[0]) if places else (None, None))
+        assert labels <= set(r.labels.split(","))
+
+
+def test_short_texts_fill_their_sequences(spark):
+    docs = spark.createDataFrame([(k, "a " * (15 + k % 3)) for k in range(3000)] + [(k, None) for k in range(3000)], "doc_id long, text string")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = pack_documents(docs.coalesce(2), path, end_id=2, length=1024, with_ids=False).collect()
+    assert len(pieces) == 6000
+    filled: dict = {}
+    for r in pieces:
+        filled[r.sequence_id] = filled.get(r.sequence_id, 0) + r.length
+    assert max(filled.values()) <= 1024
+    assert sum(filled.values()) >= 0.95 * 1024 * len(filled)
+
+
 def test_toxicity_learns_words_and_pairs(spark):
     rng = random.Random(5)
 

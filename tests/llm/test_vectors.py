@@ -54,3 +54,13 @@ def test_largest_products_are_exact(table, vectors):
     for q in range(0, 1500, 100):
         products = whole @ whole[q]
         assert got[q] == [(k, int(products[k])) for k in _want(-products, q)]
+
+
+@pytest.mark.parametrize("count", [1, 2, 6, 11, 12])
+def test_small_tables_return_every_candidate(spark, count):
+    rng = np.random.default_rng(count)
+    table = spark.createDataFrame([(k, rng.normal(size=4).tolist(), 1.0, 2) for k in range(count)], "vec_id long, embedding array<double>, score double, rank int")
+    for search in (nearest_vectors, largest_products):
+        found = search(table, every=1).groupBy("query_id").count().collect()
+        assert {r.query_id: r["count"] for r in found} == ({k: min(count - 1, 10) for k in range(count)} if count > 1 else {})
+        assert search(table.limit(0)).count() == 0
