@@ -8,6 +8,7 @@ from plantwatch.functions.json_fields import (
     is_json_object,
     is_json_present,
     is_json_true,
+    json_number,
     json_type,
     number_field,
     string_field,
@@ -45,6 +46,7 @@ __all__ = [
     "is_json_object",
     "is_json_present",
     "is_json_true",
+    "json_number",
     "json_type",
     "number_field",
     "parse_event_time",

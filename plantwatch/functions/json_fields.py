@@ -49,6 +49,11 @@ def is_json_number(v: Column) -> Column:
     return t.isin(*_NUMERIC_TYPES) | t.startswith("DECIMAL")
 
 
+def json_number(v: Column) -> Column:
+    """A JSON number as DOUBLE; null for anything else, also for numbers as text."""
+    return F.when(is_json_number(v), F.try_variant_get(v, "$", "double"))
+
+
 def is_json_present(v: Column) -> Column:
     """Key present with a non-null value."""
     return v.isNotNull() & ~F.is_variant_null(v)

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from plantwatch.schemas import CRITICAL_FACTOR, DEFAULT_RULES, RULES_SCHEMA
 from plantwatch.session import bounded_broadcast
+from plantwatch.sources.topics import json_with_non_finite, keyed_json
 
 RULES_BROADCAST_LIMIT = 100_000
+VERDICT_FIELDS = ("potential_anomaly", "threshold", "processed_at")
 
 
 def default_rules(spark: SparkSession) -> DataFrame:
@@ -86,3 +88,27 @@ def format_alerts(alerts: DataFrame) -> DataFrame:
     return alerts.withColumns(
         {"location": location, "unit": unit, "alert_level": level, "message": message}
     )
+
+
+def republished(payload: Column, level: Column) -> Column:
+    """The payload's JSON object with the verdict, and with the alert level where there is one.
+
+    Columns potential_anomaly, threshold and processed_at give the verdict.  Every other field passes unchanged, also unknown ones; fields of the same names are replaced."""
+    fields = F.from_json(payload, "map<string,variant>", {"allowNonNumericNumbers": "true"})
+    others = F.to_json(F.map_filter(fields, lambda k, _: ~(k.isin(*VERDICT_FIELDS) | ((k == "alert_level") & level.isNotNull()))))
+    graded = F.when(level.isNotNull(), F.concat(F.lit('"alert_level":"'), level, F.lit('",'))).otherwise(F.lit(""))
+    # A reading always has other fields, so a comma follows them.
+    text = F.concat(F.regexp_replace(others, r"\}$", ","), graded, F.substr(keyed_json(list(VERDICT_FIELDS)), F.lit(2)))
+    return json_with_non_finite(text)
+
+
+def rejudge_readings(valid: DataFrame, rules: DataFrame) -> DataFrame:
+    """The processed messages whose published threshold or verdict the ``rules`` no longer give.
+
+    ``valid`` holds decoded messages that pass the point writer's checks.  Adds
+    old_threshold, old_verdict, verdict and alert_level (null without an alert), and
+    sets threshold and potential_anomaly to what is right now."""
+    old = valid.withColumns({"old_threshold": F.col("threshold"), "old_verdict": F.col("potential_anomaly")})
+    now = detect_anomalies(old, rules).withColumn("verdict", F.col("potential_anomaly"))
+    now = now.withColumn("alert_level", F.when(F.col("verdict"), alert_level()))
+    return now.where(~F.col("old_threshold").eqNullSafe(F.col("threshold")) | (F.col("old_verdict") != F.col("verdict")))

@@ -18,6 +18,7 @@ from plantwatch.functions import (
     is_json_object,
     is_json_present,
     is_json_true,
+    json_number,
     json_type,
     number_field,
     parse_event_time,
@@ -88,8 +89,8 @@ def decode_messages(df: DataFrame, processed: bool = False, keep_payload: bool =
         fields += [
             F.when(ok, is_json_true(f("potential_anomaly"))).alias("potential_anomaly"),
             F.when(ok, is_json_true(f("is_anomaly"))).alias("is_anomaly_flag"),
-            number_field(f("threshold")).alias("threshold"),
-            number_field(f("processed_at")).alias("processed_at"),
+            json_number(f("threshold")).alias("threshold"),
+            json_number(f("processed_at")).alias("processed_at"),
             F.when(json_type(feats).startswith("OBJECT"), feats).alias("features"),
             string_field(f("alert_level")).alias("alert_level"),
         ]

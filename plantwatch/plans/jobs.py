@@ -574,3 +574,36 @@ def export_csv_file(spark: SparkSession, folder: str, out_path: str | None = Non
     if not report_.written:
         return spark.createDataFrame([], schema)
     return spark.read.options(**CSV_OPTIONS).schema(schema).csv(out).fillna("", ["unit"])
+
+
+def detection_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day of arrival, how long readings waited between being measured and being judged, in seconds."""
+    d = ingest.decode_messages(tables.processed_messages(spark, folder), processed=True)
+    delay = F.col("processed_at") - F.unix_micros(fn.parse_event_time(F.col("event_time_text"))) / 1e6
+    waits = d.select(*ingest.MESSAGE_ID, fn.utc_date("arrival").alias("day"), delay.alias("delay"))
+    waits = job_table(ingest.unique_messages(waits.where("delay is not null and not isnan(delay)")), "delays")
+    found = distribution.sorted_quantiles(waits, "day", "delay", {"median": 0.5, "p95": 0.95, "p99": 0.99})
+    totals = waits.groupBy("day").agg(F.count("*").alias("readings"), F.max("delay").alias("max"))
+    return totals.join(found, "day").select("day", "readings", "median", "p95", "p99", "max")
+
+
+def rejudge_readings(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Processed readings whose published threshold or verdict is out of date under the rules of ``folder``.
+
+    In ``out_path`` (a new job folder by default), ``alerts`` gets a message for each
+    reading that is anomalous only now, and ``store`` the corrected flag of each one whose
+    verdict changed, to be added to the point store."""
+    out = out_path or job_folder(spark, "rejudge_readings")
+    valid = ingest.validate_processed(tables.processed_messages(spark, folder), keep_payload=True).where("valid")
+    detect.rejudge_readings(valid, tables.threshold_rules(spark, folder)).drop("features").write.parquet(f"{out}/changed")
+    changed = spark.read.parquet(f"{out}/changed")
+
+    fresh = changed.where("verdict and not old_verdict")
+    value = detect.republished(F.col("payload"), F.col("alert_level"))
+    fresh.select("partition", "offset", F.col("sensor_key").alias("key"), value.alias("value")).write.parquet(f"{out}/alerts")
+    # A message without a valid event time was stored at its arrival.
+    flags = points.to_points(changed.where("verdict <> old_verdict"), F.col("arrival")).where("field = 'potential_anomaly'")
+    store.write_points(flags, f"{out}/store")
+    return changed.select(
+        "partition", "offset", "sensor_id", "sensor_type", "value", "old_threshold", "threshold", "old_verdict", "verdict", "alert_level"
+    )

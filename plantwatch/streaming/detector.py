@@ -10,16 +10,12 @@ batches only.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plantwatch.operators import detect, ingest
 from plantwatch.schemas import ALERT_TOPIC, FEED_DDL, PROCESSED_TOPIC, REJECTED_TOPIC, ROUTED_DDL
-from plantwatch.sources.topics import json_with_non_finite, keyed_json
-
-VERDICT_FIELDS = ("potential_anomaly", "threshold", "processed_at")
-
 
 def unique_stream(raw: DataFrame, copies: bool = True) -> DataFrame:
     """Each message (topic, partition, offset) once, however late or out of order it comes.
@@ -30,17 +26,6 @@ def unique_stream(raw: DataFrame, copies: bool = True) -> DataFrame:
     return raw.dropDuplicates(["topic", "partition", "offset"]) if copies else raw
 
 
-def _republished(payload: Column, level: Column) -> Column:
-    """The payload's JSON object with the verdict, and with the alert level where there is one.
-
-    Every other field passes unchanged, also unknown ones; fields of the same names are replaced."""
-    fields = F.from_json(payload, "map<string,variant>", {"allowNonNumericNumbers": "true"})
-    others = F.to_json(F.map_filter(fields, lambda k, _: ~(k.isin(*VERDICT_FIELDS) | ((k == "alert_level") & level.isNotNull()))))
-    graded = F.when(level.isNotNull(), F.concat(F.lit('"alert_level":"'), level, F.lit('",'))).otherwise(F.lit(""))
-    # A reading always has other fields, so a comma follows them.
-    return F.concat(F.regexp_replace(others, r"\}$", ","), graded, F.substr(keyed_json(list(VERDICT_FIELDS)), F.lit(2)))
-
-
 def routed(raw: DataFrame, rules: DataFrame) -> DataFrame:
     """What the detector publishes for each message of ``raw``.
 
@@ -60,7 +45,7 @@ def routed(raw: DataFrame, rules: DataFrame) -> DataFrame:
     out = judged.withColumn("topic", F.explode(topics)).withColumn(
         "alert_level", F.when(F.col("topic") == ALERT_TOPIC, detect.alert_level())
     )
-    text = json_with_non_finite(_republished(F.col("payload"), F.col("alert_level")))
+    text = detect.republished(F.col("payload"), F.col("alert_level"))
     return out.select(
         "partition", "offset", F.col("arrival").alias("timestamp"), F.col("sensor_key").alias("key"),
         F.when(reading, text).otherwise(F.col("payload")).alias("value"),

@@ -154,3 +154,18 @@ def test_relationships_of_two_series(spark):
     ]
     assert sorted((r.a_mean, r.b_mean) for r in found if r.section == "pair") == [(0.0, 10.0), (1.0, 8.0), (2.0, 6.0)]
     assert sum(r.section == "series" for r in found) == 6
+
+
+def test_report_values_as_shown(spark):
+    rows = [("gas", 7, 12.3456, 1.0, 3), ("Pm25", 23, 1000.0, 2.0, 1), ("gas", 0, -0.125, 0.0, 1), ("gas", 1, None, None, 0)]
+    hourly = spark.createDataFrame(rows, "sensor_type string, hour int, mean double, max double, count long")
+    shown = [tuple(r)[2:] for r in analysis.format_report_values(hourly).collect()]
+    assert shown[0] == ("GAS", "7:00", "12.35") and shown[1] == ("PM25", "23:00", "1000.00")
+    assert shown[2][:2] == ("GAS", "0:00") and float(shown[2][2]) in (-0.12, -0.13) and shown[3] == ("GAS", "1:00", None)
+
+
+def test_ranked_quantiles(spark):
+    rows = [("a", float(v)) for v in (5, 1, 4, 2, 3, 3)] + [("b", 7.5)] + [("c", float(v)) for v in range(101)]
+    found = distribution.sorted_quantiles(spark.createDataFrame(rows, "g string, v double").repartition(5), "g", "v", {"m": 0.5, "q": 0.95})
+    got = {r.g: (round(r.m, 9), round(r.q, 9)) for r in found.collect()}
+    assert got == {"a": (3.0, 4.75), "b": (7.5, 7.5), "c": (50.0, 95.0)}

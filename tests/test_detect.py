@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import math
 
+from conftest import messages
 from pyspark.sql import functions as F
 
-from plantwatch.operators import alerts, detect
+from plantwatch.operators import alerts, detect, ingest
+from plantwatch.plans import jobs
 
 CASES = [
     ("temperature", 55.0, False, None),
@@ -56,3 +59,32 @@ def test_notification_defaults(spark):
     assert (r.location, r.unit, r.alert_level) == ("unknown", "", "WARNING")
     for part in ("smoke", "unknown", "450.23", "WARNING", "2024-01-15T10:30:45.123Z"):
         assert part in r.message
+
+
+def test_rejudged_readings_are_right_the_second_time(spark, tmp_path):
+    # Made-up processed messages: right, an old threshold, an alert that was missed and one that no rule gives any more.
+    gas = {"sensor_id": "s", "sensor_type": "gas", "unit": "ppm", "timestamp": "2024-06-01T00:00:00"}
+    rows = [
+        {**gas, "value": 500, "threshold": 400, "potential_anomaly": True}, {**gas, "value": 5, "threshold": 450, "potential_anomaly": False},
+        {**gas, "value": "650", "threshold": 700, "potential_anomaly": False, "note": "n"},
+        {**gas, "sensor_type": "Smoke", "value": 900, "threshold": 300, "potential_anomaly": True},
+    ]
+    detect.default_rules(spark).write.parquet(f"{tmp_path}/threshold_rules.parquet")
+    topic = messages(spark, rows)
+    topic.union(topic).write.parquet(f"{tmp_path}/processed_messages.parquet")
+    found = jobs.rejudge_readings(spark, str(tmp_path), f"{tmp_path}/out").sort("offset").collect()
+    assert [tuple(r)[1:] for r in found] == [
+        (1, "s", "gas", 5.0, 450.0, 400.0, False, False, None), (2, "s", "gas", 650.0, 700.0, 400.0, False, True, "CRITICAL"),
+        (3, "s", "Smoke", 900.0, 300.0, None, True, False, None),
+    ]
+    (alert,) = spark.read.parquet(f"{tmp_path}/out/alerts").collect()
+    assert alert.offset == 2 and {"note": "n", "threshold": 400.0, "alert_level": "CRITICAL"}.items() <= json.loads(alert.value).items()
+    flags = spark.read.parquet(f"{tmp_path}/out/store").select("offset", "field", "value").sort("offset").collect()
+    assert [tuple(r) for r in flags] == [(2, "potential_anomaly", 1.0), (3, "potential_anomaly", 0.0)]
+    # The same messages with what was found right have nothing left to correct.
+    changed = spark.read.parquet(f"{tmp_path}/out/changed")
+    text = detect.republished(F.col("payload"), F.col("alert_level")).cast("binary")
+    again = topic.join(changed.select("partition", "offset", text.alias("text")), ["partition", "offset"], "left")
+    again = again.withColumn("value", F.coalesce("text", "value")).select(topic.columns)
+    valid = ingest.validate_processed(again).where("valid")
+    assert detect.rejudge_readings(valid, detect.default_rules(spark)).count() == 0
