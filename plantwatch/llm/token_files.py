@@ -39,6 +39,7 @@ NO_ID = -(2**63)
 SAMPLE_DOCUMENTS = 1000
 DICTIONARY_BYTES = 64 * 1024
 FILE_BYTES = 8 << 20
+RANGE_BYTES = 1 << 26  # of text that one task encodes
 
 
 class TokenFile:
@@ -146,8 +147,11 @@ def write_token_files(
     ship_package(docs.sparkSession)
     docs = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.col(text_col).alias("text"))
     dictionary = train_dictionary(docs, tokenizer, end_id)
+    # Ranges of ids for all tasks, and more of them for tables too large for that.
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = max(size // RANGE_BYTES + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     files = (
-        docs.repartitionByRange("id")
+        docs.repartitionByRange(ranges, "id")
         .sortWithinPartitions("id", F.xxhash64("text"))
         .mapInArrow(partial(_write_files, path=tokenizer, end_id=end_id, dictionary=dictionary), "file binary")
     )
