@@ -5,13 +5,13 @@ from __future__ import annotations
 
 import datetime as dt
 import random
-import statistics
 import tempfile
 
 import pytest
 from conftest import messages
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from windows import same_features, window_features
 
 from plantwatch.functions import MICROS_PER_MINUTE, floor_time
 from plantwatch.operators import detect, distribution, ingest, points
@@ -84,20 +84,6 @@ def test_alert_feed_once_per_alert(spark, sf0001):
     assert feed.select("partition", "offset").distinct().count() == feed.count()
 
 
-def _window_features(times: list, values: list) -> dict:
-    """The features of one window, oldest reading first, in plain Python."""
-    n = len(values)
-    if n < 3:
-        return {"n": n}
-    span = (times[-1] - times[0]).total_seconds()
-    average = statistics.fmean(values[-5:]) if n >= 5 else None
-    return {
-        "n": n, "mean": statistics.fmean(values), "min": min(values), "max": max(values), "range": max(values) - min(values),
-        "std": statistics.stdev(values), "rate_of_change": (values[-1] - values[0]) / span if span > 0 else 0.0,
-        "moving_avg_5": average, "window_complete": n == 10,
-    }
-
-
 def test_rolling_stream_follows_arrival_order(spark, tmp_path):
     # Made-up readings, 60% of them of one sensor; event times jump back now and then.
     rng = random.Random(4)
@@ -121,10 +107,9 @@ def test_rolling_stream_follows_arrival_order(spark, tmp_path):
         if value is None:
             continue
         seen.setdefault(sensor, []).append((time, float(value)))
-        want = _window_features(*map(list, zip(*seen[sensor][-10:])))
+        want = window_features(*map(list, zip(*seen[sensor][-10:])))
         found = got.pop((partition, offset))
-        assert {k: found[k] for k in want} == pytest.approx(want)
-        assert want["n"] >= 3 or found["mean"] is None
+        assert same_features(found, want), (found, want)
     assert not got
 
 
