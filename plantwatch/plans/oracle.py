@@ -15,7 +15,7 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 PROCESSED = {"validate_readings", "ingest_metrics", "flatten_features", "detection_delay", "rejudge_readings"}
-STORE = {"current_points", "pivot_points", "scan_time_range", "store_daily_summary", "store_recent_readings"}
+STORE = {"current_points", "downsample_store", "pivot_points", "scan_time_range", "store_daily_summary", "store_recent_readings"}
 RESAMPLED = {"drop_sparse_series", "correlation_matrix", "paired_series"}
 BOUNDS = {"histogram"}
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantwatch.functions import utc_date
 from plantwatch.operators import points
 from plantwatch.schemas import POINTS_DDL
 
@@ -49,6 +50,40 @@ def compact(stored: DataFrame, path: str) -> DataFrame:
     )
 
 
+SERIES = ("measurement", "sensor_id", "sensor_type", "machine_id", "location", "field")
+
+
+def _merged(summaries: DataFrame) -> DataFrame:
+    """One summary per series and day from several of disjoint points."""
+    total, count = F.sum("total"), F.sum("points")
+    return summaries.groupBy(*SERIES, "day").agg(
+        count.alias("points"), total.alias("total"), (total / count).alias("mean"), F.min("min").alias("min"),
+        F.max("max").alias("max"), F.max_by("last", "last_time").alias("last"), F.max("last_time").alias("last_time"),
+    )
+
+
+def downsample(stored: DataFrame, path: str, cutoff: Column, earlier: DataFrame | None = None) -> DataFrame:
+    """Replace points from before ``cutoff`` by a summary per series and UTC day.
+
+    Writes two new tables under ``path``: ``store``, the store without its old points, and
+    ``summaries``, partitioned by day, which are also returned.  ``earlier`` are the
+    summaries of the run before; a day that was cut in two then gets one summary of both
+    parts.  Superseded writes and values that are not finite are left out.  A write that
+    arrives for a point already summarised counts as a further point."""
+    values = points.current_points(stored.where(F.col("time") < cutoff)).where("abs(value) < double('Infinity')")
+    single = values.select(
+        *SERIES, utc_date("time").alias("day"), F.lit(1).cast("long").alias("points"), F.col("value").alias("total"),
+        F.col("value").alias("mean"), F.col("value").alias("min"), F.col("value").alias("max"),
+        F.col("value").alias("last"), F.col("time").alias("last_time"),
+    )
+    found = _merged(single)
+    if earlier is not None:
+        found = _merged(found.unionByName(earlier.select(*found.columns)))
+    found.hint("rebalance", F.col("day")).write.partitionBy("day").parquet(f"{path}/summaries")
+    by_date(stored.where(F.col("time") >= cutoff)).write.partitionBy("date").parquet(f"{path}/store")
+    return stored.sparkSession.read.schema(found.schema).parquet(f"{path}/summaries")
+
+
 def read_points(spark: SparkSession, path: str) -> DataFrame:
     """Every stored write; a store nothing was written to reads as empty."""
     jvm = spark.sparkContext._jvm
