@@ -37,7 +37,8 @@ class PointWriter:
         self.error_alarm_above = error_alarm_above
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        v = ingest.validate_processed(batch, keep_payload=True, dedupe=False).persist()
+        v = ingest.validate_processed(batch, keep_payload=True, dedupe=False)
+        v = v.withColumn("payload", F.when(~F.col("valid"), F.col("payload"))).persist()  # only the quarantine needs it
         try:
             if v.isEmpty():
                 return

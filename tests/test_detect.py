@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import math
 
-from conftest import messages
+from made_messages import messages
 from pyspark.sql import functions as F
 
 from plantwatch.operators import alerts, detect, ingest

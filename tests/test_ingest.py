@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import re
 
-from conftest import messages
+import pytest
+from made_messages import messages
 from pyspark.sql import functions as F
 
 from plantwatch.operators import ingest
@@ -106,3 +108,16 @@ def test_writer_validation_order(spark):
     assert [x.reason for x in v] == [None, "missing unit", "missing unit", "bad value", None, "bad value"]
     m = ingest.ingest_metrics(ingest.validate_processed(messages(spark, payloads))).first()
     assert (m.written, m.errors, m.error_alarm) == (2, 4, False)
+
+
+@pytest.mark.parametrize("decode", [ingest.validate_processed])
+def test_generated_code_is_short_enough_to_be_compiled(spark, capsys, decode):
+    # The JVM only interprets methods of more than 8,000 bytes, which takes several times as long.
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        decode(messages(spark, [{"sensor_id": "s"}])).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000

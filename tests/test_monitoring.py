@@ -8,7 +8,7 @@ import json
 import random
 
 import pytest
-from conftest import BASE_TIME, messages
+from made_messages import BASE_TIME, messages
 from pyspark.sql import functions as F
 
 from plantwatch.operators import detect, incidents, learning

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import math
 
-from conftest import messages
+from made_messages import messages
 
 from plantwatch.operators import detect, ingest, points
 from plantwatch.plans import jobs

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import messages
+from made_messages import messages
 from pyspark.sql import functions as F
 
 from plantwatch.operators import ingest, points

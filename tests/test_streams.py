@@ -8,7 +8,7 @@ import random
 import tempfile
 
 import pytest
-from conftest import messages
+from made_messages import messages
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 from windows import same_features, window_features
