@@ -110,7 +110,7 @@ def test_writer_validation_order(spark):
     assert (m.written, m.errors, m.error_alarm) == (2, 4, False)
 
 
-@pytest.mark.parametrize("decode", [ingest.validate_processed])
+@pytest.mark.parametrize("decode", [ingest.normalize_stream, ingest.validate_processed])
 def test_generated_code_is_short_enough_to_be_compiled(spark, capsys, decode):
     # The JVM only interprets methods of more than 8,000 bytes, which takes several times as long.
     adaptive = spark.conf.get("spark.sql.adaptive.enabled")
