@@ -53,7 +53,7 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token-id files, and what these files hold."""
-    return token_file_round_trip(documents(spark, folder), _tokenizer("byte_bpe_50k.json"), end_id=0).drop("ids")
+    return token_file_round_trip(documents(spark, folder), _tokenizer("byte_bpe_50k.json"), end_id=0, with_ids=False)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -90,8 +90,8 @@ def _train(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterato
     end, width = np.uint32(end_id).tobytes(), _width(path)
     samples = []
     for batch in batches:
-        for text in batch.column(0).to_pylist():
-            data = _packed(tokenizer_of(path).encode(text or "") + end, width)
+        for ids in tokenizer_of(path).encode_all(batch.column(0)):
+            data = _packed(ids + end, width)
             samples += [data[k:k + 8192] for k in range(0, len(data), 8192)]
     size = min(DICTIONARY_BYTES, sum(map(len, samples)) // 10)
     try:
@@ -119,17 +119,14 @@ def _write_files(batches: Iterator[pa.RecordBatch], path: str, end_id: int, dict
     writer = zstandard.ZstdCompressor(level=LEVEL, dict_data=_dictionary(dictionary))
     entries, frames, size, count = [], [], 0, 0
     for batch in batches:
-        for begin in range(0, batch.num_rows, 256):
-            part = batch.slice(begin, 256)
-            for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
-                ids = tokenizer_of(path).encode(text or "") + end
-                frames.append(writer.compress(_packed(ids, width)))
-                size += len(frames[-1])
-                entries.append((doc_id, count, size))
-                count += len(ids) // 4
-                if size >= FILE_BYTES:
-                    yield record_batch(file=pa.array([_file(entries, frames, count, width, digest)], pa.binary()))
-                    entries, frames, size, count = [], [], 0, 0
+        for doc_id, ids in zip(batch.column(0).to_pylist(), tokenizer_of(path).encode_all(batch.column(1)), strict=True):
+            frames.append(writer.compress(_packed(ids + end, width)))
+            size += len(frames[-1])
+            entries.append((doc_id, count, size))
+            count += len(ids) // 4 + 1
+            if size >= FILE_BYTES:
+                yield record_batch(file=pa.array([_file(entries, frames, count, width, digest)], pa.binary()))
+                entries, frames, size, count = [], [], 0, 0
     if entries:
         yield record_batch(file=pa.array([_file(entries, frames, count, width, digest)], pa.binary()))
 
@@ -169,7 +166,7 @@ def _file_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield record_batch(path=batch.column(0), ids=pa.array([0 if x is None else int(x["ids"]) for x in heads], pa.int64()))
 
 
-def _read_files(batches: Iterator[pa.RecordBatch], dictionary: bytes) -> Iterator[pa.RecordBatch]:
+def _read_files(batches: Iterator[pa.RecordBatch], dictionary: bytes, with_ids: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch.column(0), batch.column(1), strict=True):
             data = content.as_buffer()
@@ -183,33 +180,37 @@ def _read_files(batches: Iterator[pa.RecordBatch], dictionary: bytes) -> Iterato
                 yield record_batch(
                     path=pa.array([path.as_py()] * len(ids), pa.string()), id=index["id"].copy(),
                     place=index["start"].astype(np.int64), n_tokens=np.array([len(x) for x in ids], np.int64),
-                    crc=np.array([zlib.crc32(x) for x in ids], np.int64), ids=pa.array([x.tobytes() for x in ids], pa.binary()),
+                    crc=np.array([zlib.crc32(x) for x in ids], np.int64),
+                    **({"ids": pa.array([x.tobytes() for x in ids], pa.binary())} if with_ids else {}),
                 )
 
 
-def read_token_files(spark: SparkSession, folder: str, dictionary: bytes | None = None, id_col: str = "doc_id") -> DataFrame:
-    """Every document of the files: its id, start (ids of all documents before it),
-    n_tokens, ids_crc32 (of its ids as unsigned 32-bit numbers) and ids (their bytes)."""
+def read_token_files(
+    spark: SparkSession, folder: str, dictionary: bytes | None = None, id_col: str = "doc_id", with_ids: bool = True
+) -> DataFrame:
+    """Every document of the files: its id, start (ids of all documents before it), n_tokens,
+    ids_crc32 (of its ids as unsigned 32-bit numbers) and, with ``with_ids``, ids (their bytes)."""
     ship_package(spark)
     if dictionary is None:
         dictionary = bytes(spark.read.parquet(f"{folder}/dictionary").first()[0])
     files = spark.read.format("binaryFile").load(f"{folder}/tokens").select("path", "content")
     # One row for each file, in the order of the names.
-    sizes = files.mapInArrow(_file_sizes, "path string, ids long")
+    heads = files.select("path", F.substring("content", 1, HEADER.itemsize))
+    sizes = heads.mapInArrow(_file_sizes, "path string, ids long")
     before = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("path", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("first"))
     rows = files.mapInArrow(
-        partial(_read_files, dictionary=dictionary),
-        "path string, id long, place long, n_tokens long, crc long, ids binary",
+        partial(_read_files, dictionary=dictionary, with_ids=with_ids),
+        "path string, id long, place long, n_tokens long, crc long" + ", ids binary" * with_ids,
     )
     return rows.join(starts, "path").select(
         F.when(F.col("id") != NO_ID, F.col("id")).alias(id_col), (F.col("first") + F.col("place")).alias("start"),
-        "n_tokens", F.col("crc").alias("ids_crc32"), "ids",
+        "n_tokens", F.col("crc").alias("ids_crc32"), *["ids"] * with_ids,
     )
 
 
-def token_file_round_trip(docs: DataFrame, tokenizer: str, end_id: int = 0) -> DataFrame:
+def token_file_round_trip(docs: DataFrame, tokenizer: str, end_id: int = 0, with_ids: bool = True) -> DataFrame:
     """Writes token files to a new folder of the shared work folder and reads them back."""
     folder = job_folder(docs.sparkSession, "token_files")
     dictionary = write_token_files(docs, tokenizer, folder, end_id)
-    return read_token_files(docs.sparkSession, folder, dictionary)
+    return read_token_files(docs.sparkSession, folder, dictionary, with_ids=with_ids)

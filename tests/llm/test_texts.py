@@ -10,6 +10,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -183,6 +184,30 @@ def test_tokenizers_give_the_ids_of_the_library():
             assert np.frombuffer(ours.encode(text), "<u4").tolist() == want, (name, text)
 
 
+def test_texts_encoded_together_have_the_ids_of_the_library():
+    # Made-up texts of spaces, marks and letters that tokenizers treat in special ways.
+    parts = [*" \t\n\r\x0b\x1c\0\x85\xa0\u2003\u3000'.,!_-7²½aéßɐİ漢、“’—😀\u0301", "  ", "'ll", "Word", "naïve", "42", "<|endoftext|>"]
+    rng = random.Random(11)
+    texts = [None, "", *("".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(5000)), "x " * 5_000_000, "end  ", "", None]
+    ours = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    got = [np.frombuffer(x, "<u4") for x in ours.encode_all(pa.array(texts))]
+    assert len(got) == len(texts) and len(got[-4]) >= 5_000_000
+    for text, ids in zip(texts, got, strict=True):
+        if len(text or "") < 1000:
+            assert ids.tolist() == ours.tokenizer.encode(text or "", add_special_tokens=False).ids, text
+    assert list(ours.encode_all(pa.array([], pa.string()))) == []
+
+
+def test_different_words_are_encoded_many_at_a_time(monkeypatch):
+    words = ["".join(x) for x in itertools.product("aeinotéß", repeat=4)]
+    ours = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    want = ours.tokenizer.encode(" ".join(words), add_special_tokens=False).ids
+    # No word may take a call of its own.
+    for single in ("_ids", "_encode_word", "__missing__"):
+        monkeypatch.setattr(WordTokenizer, single, None)
+    assert [np.frombuffer(x, "<u4").tolist() for x in ours.encode_all(pa.array([" ".join(words)]))] == [want]
+
+
 def test_token_files_and_packing_hold_every_id(spark, docs, rows, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
@@ -193,6 +218,8 @@ def test_token_files_and_packing_hold_every_id(spark, docs, rows, tmp_path):
     read = sorted(read_token_files(spark, str(tmp_path)).collect(), key=lambda r: r.start)
     assert sorted((-1 if r.doc_id is None else r.doc_id, r.ids_crc32) for r in read) == want
     assert [r.start for r in read] == [0, *itertools.accumulate(r.n_tokens for r in read)][:-1]
+    short = read_token_files(spark, str(tmp_path), with_ids=False)
+    assert sorted(map(tuple, short.collect()), key=repr) == sorted((tuple(r)[:-1] for r in read), key=repr)
     ids = [r.doc_id for r in read if r.doc_id is not None]
     assert ids == sorted(ids)
     files = [TokenFile(f.read_bytes(), dictionary) for f in sorted(tmp_path.glob("tokens/*.txt")) if f.stat().st_size > 60]
